@@ -23,7 +23,8 @@ def oracle_query(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     if text.startswith(PRELUDE_MARK):
         body = text[len(PRELUDE_MARK):].lstrip("\n")
-        return _prelude().rstrip().rstrip(",") + ",\n" + body
+        joiner = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+        return _prelude().rstrip() + joiner + body
     return text
 
 
