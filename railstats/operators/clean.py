@@ -33,8 +33,17 @@ BLANKABLE = ("km", "sched_arr", "sched_dep", "act_arr", "act_dep", "exp_arr", "e
 MINUTE_COLUMNS = tuple(f"{c}_min" for c in TIME_COLUMNS)
 
 RUN_KEYS = ("service_date", "run_id")
-RUN = Window.partitionBy(*RUN_KEYS)
-SEQ = RUN.orderBy("source_pos", "stop_seq")
+
+
+def run_window():
+    """All stops of a run: one train on one day."""
+    return Window.partitionBy(*RUN_KEYS)
+
+
+def stop_order():
+    """A run's stops in page order: page position, then row on the page."""
+    return run_window().orderBy("source_pos", "stop_seq")
+
 
 CLEAN_COLUMNS = ("service_date", "run_id", "stop_no", "title", "source_pos", "stop_seq",
                  "station", "km", "sched_arr_min", "sched_dep_min", "act_arr_min",
@@ -180,16 +189,16 @@ def _with_run_facts(numbered: DataFrame) -> DataFrame:
     A row equal to its predecessor in run order is a repeat; all windows share
     one exchange on the run key and one sort.
     """
-    prev_pos = F.lag("source_pos").over(SEQ)
-    prev_seq = F.lag("stop_seq").over(SEQ)
+    prev_pos = F.lag("source_pos").over(stop_order())
+    prev_seq = F.lag("stop_seq").over(stop_order())
     dedup = (numbered.withColumn("_repeat", (prev_pos == F.col("source_pos"))
                                  & (prev_seq == F.col("stop_seq")))
              .filter(~F.coalesce(F.col("_repeat"), F.lit(False))).drop("_repeat"))
     observed = F.col("act_arr_min").isNotNull() | F.col("act_dep_min").isNotNull()
     return dedup.withColumns({
-        "n_stops": F.count(F.lit(1)).over(RUN),
-        "tracked": F.max(observed).over(RUN),
-        "run_title": F.min("title").over(RUN),
+        "n_stops": F.count(F.lit(1)).over(run_window()),
+        "tracked": F.max(observed).over(run_window()),
+        "run_title": F.min("title").over(run_window()),
     })
 
 
@@ -213,7 +222,7 @@ def usable_stops(numbered: DataFrame) -> DataFrame:
     """
     return (_with_run_facts(numbered)
             .filter((F.col("n_stops") >= 2) & F.col("tracked"))
-            .withColumn("stop_no", F.row_number().over(SEQ)))
+            .withColumn("stop_no", F.row_number().over(stop_order())))
 
 
 def clean_stops(current: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railstats.functions.columns import unwrap_midnight
-from railstats.operators.clean import SEQ
+from railstats.operators.clean import stop_order
 from railstats.rules import DEFAULT_RULES, FeedRules
 from railstats.session import broadcast_if_small
 
@@ -50,12 +50,13 @@ def raw_legs(usable: DataFrame) -> DataFrame:
     ps, pk = F.col("_prev_station"), F.col("_prev_km")
     psd, pad = F.col("_prev_sd"), F.col("_prev_ad")
     sd1 = F.col("_first_sd")
+    seq = stop_order()
     with_prev = usable.withColumns({
-        "_prev_station": F.lag("station").over(SEQ),
-        "_prev_km": F.lag("km").over(SEQ),
-        "_prev_sd": F.lag("sched_dep_min").over(SEQ),
-        "_prev_ad": F.lag("act_dep_min").over(SEQ),
-        "_first_sd": F.first("sched_dep_min", ignorenulls=False).over(SEQ),
+        "_prev_station": F.lag("station").over(seq),
+        "_prev_km": F.lag("km").over(seq),
+        "_prev_sd": F.lag("sched_dep_min").over(seq),
+        "_prev_ad": F.lag("act_dep_min").over(seq),
+        "_first_sd": F.first("sched_dep_min", ignorenulls=False).over(seq),
     })
     origin = _leg(i == 1, F.lit(1), "origin", s, s, k, k, F.lit(0), ad - sd, F.lit(0), ad - sd)
     segment = _leg(i >= 2, 2 * i - 2,

@@ -57,6 +57,21 @@ RAW_STREAM_SCHEMA = T.StructType([
 
 FIGURE_METRICS = ("n", "gt5", "gt20", "mean")
 
+# Schemas of the maintained by-day tables; a day can be written with no rows,
+# so they are read with these rather than inferred from files.
+STOPS_DDL = ("service_date date, run_id bigint, title string, source_pos bigint, stop_seq int, "
+             "km string, station string, sched_arr string, sched_dep string, act_arr string, "
+             "act_dep string, exp_arr string, exp_dep string, delivered_at timestamp_ntz")
+FOREIGN_DDL = "service_date date, delivered_at timestamp_ntz, station string"
+LEGS_DDL = ("service_date date, run_id bigint, leg_seq int, leg_type string, title string, "
+            "from_station string, to_station string, from_km double, to_km double, "
+            "sched_min int, act_min int, cum_sched_min int, cum_act_min int, delay int, "
+            "cum_delay int, train_number int, train_name string, delivered_at timestamp_ntz")
+COUNTS_DDL = ("service_date date, delivered_at timestamp_ntz, train_number int, "
+              "train_name string, n_legs bigint")
+FIGURES_DDL = ("service_date date, delivered_at timestamp_ntz, n bigint, gt5 double, "
+               "gt5_count bigint, gt20 double, gt20_count bigint, mean double")
+
 
 @dataclass
 class StorePaths:
@@ -116,10 +131,11 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
-def _in_force(spark: SparkSession, paths: StorePaths, path: str) -> DataFrame:
+def _in_force(spark: SparkSession, paths: StorePaths, path: str, ddl: str) -> DataFrame:
     """Rows of a by-day table that belong to the delivery in force of their day."""
     manifest = F.broadcast(latest_version(spark, paths.manifest))
-    return spark.read.parquet(path).join(manifest, ["service_date", "delivered_at"], "left_semi")
+    rows = spark.read.schema(ddl).parquet(path)
+    return rows.join(manifest, ["service_date", "delivered_at"], "left_semi")
 
 
 class DeliveryRefresher:
@@ -187,7 +203,7 @@ class DeliveryRefresher:
     # -- step 3 and 4: derived tables
     def current(self) -> DataFrame:
         """Stored stops of the deliveries in force."""
-        return _in_force(self.spark, self.paths, self.paths.stops)
+        return _in_force(self.spark, self.paths, self.paths.stops, STOPS_DDL)
 
     def _rederive(self, days, version: int):
         spark = self.spark
@@ -197,7 +213,8 @@ class DeliveryRefresher:
                    .select("service_date", "delivered_at", "station").distinct())
         day_lits = [F.lit(d) for d in days]
         todo = F.col("service_date").isin(*day_lits)
-        write_by_day(foreign.filter(todo), self.paths.foreign)
+        write_by_day(foreign.filter(todo).select("service_date", "delivered_at", "station"),
+                     self.paths.foreign)
         # The rule's station set is read back from the per-day table of all days.
         stops = stored.filter(todo)
         prepared = self._prepare(stops)
@@ -207,11 +224,11 @@ class DeliveryRefresher:
         delivered = F.broadcast(stops.select("service_date", "delivered_at").distinct())
         named = named.join(delivered, "service_date")
         write_by_day(named, self.paths.legs)
-        named = _in_force(spark, self.paths, self.paths.legs).filter(todo)
+        named = _in_force(spark, self.paths, self.paths.legs, LEGS_DDL).filter(todo)
         counts = (named.groupBy("service_date", "delivered_at", "train_number", "train_name")
                   .agg(F.count(F.lit(1)).alias("n_legs")))
         write_by_day(counts, self.paths.name_counts)
-        all_counts = (_in_force(spark, self.paths, self.paths.name_counts)
+        all_counts = (_in_force(spark, self.paths, self.paths.name_counts, COUNTS_DDL)
                       .groupBy("train_number", "train_name")
                       .agg(F.sum("n_legs").alias("n_legs")))
         write_version(enrich.labels_from_counts(all_counts, self.rules), self.paths.labels, version)
@@ -224,7 +241,7 @@ class DeliveryRefresher:
         """Steps 1 to 5 of cleaning, with the foreign set taken from all stored days."""
         s = clean.blanks_to_null(stops)
         if self.rules.foreign_rule_dates and _exists(self.spark, self.paths.foreign):
-            foreign = (_in_force(self.spark, self.paths, self.paths.foreign)
+            foreign = (_in_force(self.spark, self.paths, self.paths.foreign, FOREIGN_DDL)
                        .select("station").distinct())
             on_rule_days = F.col("service_date").isin(
                 *[F.lit(d) for d in self.rules.foreign_rule_dates])
@@ -237,12 +254,12 @@ class DeliveryRefresher:
     # -- published views
     def legs(self) -> DataFrame:
         """The maintained leg table with labels and classes joined at read time."""
-        named = _in_force(self.spark, self.paths, self.paths.legs).drop("delivered_at")
+        named = _in_force(self.spark, self.paths, self.paths.legs, LEGS_DDL).drop("delivered_at")
         labels = latest_version(self.spark, self.paths.labels)
         return enrich.attach_labels(named, labels)
 
     def figures(self) -> DataFrame:
-        return _in_force(self.spark, self.paths, self.paths.figures).drop("delivered_at")
+        return _in_force(self.spark, self.paths, self.paths.figures, FIGURES_DDL).drop("delivered_at")
 
     # -- the stream
     def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> None:
