@@ -365,16 +365,37 @@ def weather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 NO_DAYS = (dt.date(1, 1, 2), dt.date(1, 1, 1))
 
 
-def _latest(legs: DataFrame, period: str):
+def latest_arrival_date(legs: DataFrame, current: DataFrame | None = None):
+    """The latest service date with an arrival.
+
+    Legs of a day depend only on that day's stops, so a date filter on the
+    legs reaches the stop scan.  The latest delivered day is probed first,
+    then the last month, and all history only if both hold no arrival; on a
+    long history the answer therefore costs a day's work, not a full pass.
+    """
+    if current is not None:
+        top = current.agg(F.max("service_date")).first()[0]
+        if top is None:
+            return None
+        for days in (0, 31):
+            start = top - dt.timedelta(days=days)
+            m = latest_date(legs.filter(F.col("service_date").between(F.lit(start), F.lit(top))))
+            if m is not None:
+                return m
+    return latest_date(legs)
+
+
+def _latest(legs: DataFrame, period: str, current: DataFrame | None = None):
     """Bounds of the latest day, week or month of arrivals, read as one scalar."""
-    m = latest_date(legs)
+    m = latest_arrival_date(legs, current)
     return NO_DAYS if m is None else latest_period(m, period)
 
 
 def latest_period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date ranges of the latest day, week and month, with their labels."""
-    legs = Feed(spark, data_dir).named_legs
-    m = latest_date(legs)
+    f = Feed(spark, data_dir)
+    legs = f.named_legs
+    m = latest_arrival_date(legs, f.current)
     schema = "period string, start_date date, end_date date, label string"
     if m is None:
         return spark.createDataFrame([], schema)
@@ -386,9 +407,9 @@ def latest_period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def punctuality_report_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    legs = Feed(spark, data_dir).named_legs
-    bounds = _latest(legs, "week")
-    return an.punctuality_report(legs, *bounds, by=["service_date"])
+    f = Feed(spark, data_dir)
+    bounds = _latest(f.named_legs, "week", f.current)
+    return an.punctuality_report(f.named_legs, *bounds, by=["service_date"])
 
 
 def punctuality_report_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,8 +422,9 @@ def punctuality_report_by_class(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def punctuality_report_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    legs = Feed(spark, data_dir).named_legs
-    bounds = _latest(legs, "month")
+    f = Feed(spark, data_dir)
+    legs = f.named_legs
+    bounds = _latest(legs, "month", f.current)
     metrics = ("n", "gt5", "gt20", "mean", "p90", "max")
     report = an.punctuality_report(legs, *bounds, by=["to_station"], metrics=metrics)
     return report.select(F.col("to_station").alias("station"), "n", "gt5", "gt20", "mean",
@@ -429,8 +451,9 @@ def punctuality_report_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punctuality_report_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week at the three busiest arrival stations, per day and station."""
-    legs = Feed(spark, data_dir).named_legs
-    bounds = _latest(legs, "week")
+    f = Feed(spark, data_dir)
+    legs = f.named_legs
+    bounds = _latest(legs, "week", f.current)
     busiest = (legs_ops.arrivals(legs).groupBy("to_station").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), F.col("to_station").asc()).limit(3))
     stations = [r["to_station"] for r in busiest.collect()]
