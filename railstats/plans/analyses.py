@@ -41,19 +41,23 @@ def period_label(legs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def punctuality_report(legs: DataFrame, start: dt.date, end: dt.date, by=("service_date",),
                        metrics=DEFAULT_REPORT_METRICS, classes=None, stations=None,
-                       trains=None, with_period: bool = False) -> DataFrame:
+                       trains=None, with_period: bool = False, order_by=None) -> DataFrame:
     """Wide statistics of arrival delay per group over a period.
 
     ``by`` picks the breakdown (day, class, station, label).  Selections are
     applied first; a selected dimension should also be listed in ``by``.
     With ``with_period`` the period label, taken before the selections, is
-    attached as the first column.
+    attached as the first column.  ``order_by`` sorts the output rows, for
+    example ``[F.col("service_date").desc()]`` as a daily report is shown;
+    the sort runs last, over one row per group.
     """
     a = in_period(arrivals(legs), start, end)
     a = restrict(a, classes=classes, stations=stations, trains=trains)
     report = stats.wide_stats(a, "cum_delay", by, metrics)
     if with_period:
         report = report.select(F.lit(period_text(legs, start, end)).alias("period"), "*")
+    if order_by:
+        report = report.orderBy(*order_by)
     return report
 
 

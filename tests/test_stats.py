@@ -86,3 +86,17 @@ def test_formatted_cells(spark):
     assert wide["mean_cell"] == "14.25"
     assert wide["n_cell"] == "8"
     assert not math.isnan(wide["p90_value"])
+
+
+def test_report_order(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from railstats.plans.analyses import punctuality_report
+
+    days = [dt.date(2025, 7, d) for d in (1, 2, 3)]
+    legs = spark.createDataFrame([(d, "segment", i) for i, d in enumerate(days)],
+                                 "service_date date, leg_type string, cum_delay int")
+    out = punctuality_report(legs, days[0], days[-1], order_by=[F.col("service_date").desc()])
+    assert [r["service_date"] for r in out.collect()] == days[::-1]
