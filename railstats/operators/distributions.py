@@ -91,7 +91,7 @@ def _group_moments(counts: DataFrame, by) -> DataFrame:
     s2 = F.sum(F.col("x") * F.col("x") * F.col("cnt"))
     return counts.groupBy(*by).agg(
         n.alias("n"),
-        F.sqrt(F.greatest((s2 - s1 * s1 / n) / (n - 1), F.lit(0.0))).alias("sd"),
+        F.sqrt(F.greatest((s2 - s1 * s1 / n) / F.nullif(n - 1, F.lit(0)), F.lit(0.0))).alias("sd"),
         F.percentile(F.col("x"), F.array(F.lit(0.25), F.lit(0.75)), F.col("cnt")).alias("q"),
         F.min("x").alias("xmin"), F.max("x").alias("xmax"),
         F.collect_list(F.struct(F.col("x"), F.col("cnt"))).alias("hist"),

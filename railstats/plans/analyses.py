@@ -55,7 +55,7 @@ def punctuality_report(legs: DataFrame, start: dt.date, end: dt.date, by=("servi
     a = restrict(a, classes=classes, stations=stations, trains=trains)
     report = stats.wide_stats(a, "cum_delay", by, metrics)
     if with_period:
-        report = report.select(F.lit(period_text(legs, start, end)).alias("period"), "*")
+        report = report.select(F.lit(period_text(legs, start, end)).cast("string").alias("period"), "*")
     if order_by:
         report = report.orderBy(*order_by)
     return report

@@ -23,8 +23,8 @@ from railstats.operators.ordering import locale_rank
 from railstats.operators.selection import latest_date, latest_period
 from railstats.plans import analyses as an
 from railstats.plans.feed import BUILD_COLUMNS, Feed, page_feed
-from railstats.rules import DEFAULT_RULES, FeedRules
-from railstats.session import broadcast_if_small, new_run_dir
+from railstats.rules import BAND_COLUMNS, BAND_NAMES, DEFAULT_RULES, FeedRules
+from railstats.session import broadcast_if_small, materialize, new_run_dir
 from railstats.sources import pages as pages_src
 from railstats.sources.tables import (
     export_csv, read_csv_export, write_by_day, write_raw, write_table,
@@ -119,7 +119,10 @@ def dropped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Feed(spark, data_dir).clean_stops
+    """Usable stops; violations of the four checks are stored beside the run, which goes on."""
+    feed = Feed(spark, data_dir)
+    write_table(quality.quality_summary(feed.checks()), f"{new_run_dir(spark, 'clean')}/quality")
+    return feed.clean_stops
 
 
 def decompose_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +225,7 @@ def daily_collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = f.current.groupBy("service_date").agg(
         F.count(F.lit(1)).alias("stop_rows"), F.countDistinct("source_pos").alias("pages"))
     runs = f.clean_stops.groupBy("service_date").agg(
-        F.countDistinct("run_id").alias("clean_runs"))
+        F.countDistinct(F.struct("run_id")).alias("clean_runs"))
     legs = f.named_legs.groupBy("service_date").agg(F.count(F.lit(1)).alias("legs"))
     out = delivered.join(runs, "service_date", "left").join(legs, "service_date", "left")
     return out.select("service_date", "stop_rows", "pages",
@@ -237,6 +240,17 @@ def delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.delay_stats(legs, "cum_delay", ["service_date", "train_class"])
 
 
+def delay_stats_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay statistics per day and class, a value and a display column for each."""
+    by = ["service_date", "train_class"]
+    wide = stats.pivot_stats(delay_stats(spark, data_dir), by)
+    names = dict(zip(BAND_NAMES, BAND_COLUMNS))
+    columns = [c for stat in stats.STAT_ORDER for c in (
+        F.col(f"`{stat}_value`").cast("double").alias(names.get(stat, stat)),
+        F.col(f"`{stat}_cell`").alias(f"{names.get(stat, stat)}_display"))]
+    return wide.select(*by, *columns)
+
+
 def delay_stats_by_station_class(spark: SparkSession, data_dir: str) -> DataFrame:
     legs = legs_ops.arrivals(Feed(spark, data_dir).legs)
     out = stats.delay_stats(legs, "cum_delay", ["to_station", "train_class"])
@@ -328,11 +342,10 @@ def delay_records_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_records_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of arrival records written as CSV with a header, read back."""
-    records = delay_records_total(spark, data_dir)
-    out = new_run_dir(spark, "records-csv")
-    export_csv(records, out)
-    return read_csv_export(spark, out, records.schema)
+    """A week of arrival records, which are also written as CSV with a header."""
+    records = materialize(delay_records_total(spark, data_dir))
+    export_csv(records, new_run_dir(spark, "records-csv"))
+    return records
 
 
 # ---------------------------------------------------------------- calendar and traffic
@@ -341,6 +354,11 @@ def weekly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.weekly_pattern(Feed(spark, data_dir).named_legs, "mean")
 
 
+def weekly_pattern_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly pattern of the stopping trains' arrivals."""
+    return an.weekly_pattern(Feed(spark, data_dir).legs, "mean", classes=["Személyvonat"])
+
+
 def iso_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.iso_week_calendar(Feed(spark, data_dir).named_legs)
 
@@ -421,6 +439,14 @@ def punctuality_report_by_class(spark: SparkSession, data_dir: str) -> DataFrame
     return report
 
 
+def punctuality_report_by_class_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month's punctuality for each pair of train class and arrival station."""
+    legs = Feed(spark, data_dir).legs
+    report = an.punctuality_report(legs, *_latest(legs, "month"), by=["train_class", "to_station"],
+                                   metrics=("n", "bands", "gt5", "gt20", "mean"), with_period=True)
+    return report.withColumnRenamed("to_station", "station")
+
+
 def punctuality_report_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feed(spark, data_dir)
     legs = f.named_legs

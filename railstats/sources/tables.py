@@ -113,11 +113,16 @@ def export_csv(df: DataFrame, path: str) -> None:
        .option("nullValue", "")
        .option("dateFormat", "yyyy-MM-dd")
        .option("encoding", "UTF-8")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by ``export_csv`` with the given schema."""
+    """Read back a folder written by ``export_csv`` with the given schema.
+
+    Empty fields read as null, so an empty text comes back as null.
+    """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("quote", '"')

@@ -128,7 +128,7 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Write one version of a small table; a replayed batch rewrites its own version."""
-    df.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={version}")
+    df.write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
 def _in_force(spark: SparkSession, paths: StorePaths, path: str, ddl: str) -> DataFrame:
@@ -194,27 +194,41 @@ class DeliveryRefresher:
             return
         keys = self.spark.createDataFrame(days, "service_date date, delivered_at timestamp_ntz")
         rows = batch.join(F.broadcast(keys), ["service_date", "delivered_at"], "left_semi")
-        write_by_day(rows.select(*RAW_STOP_COLUMNS), self.paths.stops)
+        # A delivery can arrive in several batches.  Each batch keeps its share in a
+        # folder of its own, so a replay replaces that share and no other.
+        write_by_day(rows.select(*RAW_STOP_COLUMNS), f"{self.paths.stops}/batch={epoch_id}")
+        before = self._foreign_stations()
         self._write_manifest(days, epoch_id)
         if "legs" in self.maintain:
-            changed = sorted({d for d, _ in days} | set(self.rules.foreign_rule_dates))
-            self._rederive(changed, epoch_id)
+            changed = {d for d, _ in days}
+            self._store_foreign(changed)
+            if before != self._foreign_stations():
+                changed |= set(self.rules.foreign_rule_dates)
+            self._rederive(sorted(changed), epoch_id)
 
     # -- step 3 and 4: derived tables
     def current(self) -> DataFrame:
         """Stored stops of the deliveries in force."""
-        return _in_force(self.spark, self.paths, self.paths.stops, STOPS_DDL)
+        return _in_force(self.spark, self.paths, self.paths.stops, STOPS_DDL).drop("batch")
+
+    def _foreign_stations(self):
+        """``(count, hash)`` of the set of stations without a distance on some stored day."""
+        if not (_exists(self.spark, self.paths.foreign) and _exists(self.spark, self.paths.manifest)):
+            return None
+        stations = _in_force(self.spark, self.paths, self.paths.foreign, FOREIGN_DDL).select("station").distinct()
+        return tuple(stations.agg(F.count("*"), F.sum(F.xxhash64("station").cast("decimal(38,0)"))).first())
+
+    def _store_foreign(self, days) -> None:
+        foreign = (clean.blanks_to_null(self.current().filter(F.col("service_date").isin(*[F.lit(d) for d in days])))
+                   .filter(F.col("km").isNull())
+                   .select("service_date", "delivered_at", "station").distinct())
+        write_by_day(foreign, self.paths.foreign)
 
     def _rederive(self, days, version: int):
         spark = self.spark
         stored = self.current()
-        blanked = clean.blanks_to_null(stored)
-        foreign = (blanked.filter(F.col("km").isNull())
-                   .select("service_date", "delivered_at", "station").distinct())
         day_lits = [F.lit(d) for d in days]
         todo = F.col("service_date").isin(*day_lits)
-        write_by_day(foreign.filter(todo).select("service_date", "delivered_at", "station"),
-                     self.paths.foreign)
         # The rule's station set is read back from the per-day table of all days.
         stops = stored.filter(todo)
         prepared = self._prepare(stops)

@@ -120,3 +120,10 @@ def test_approx_percentiles_within_rank_error(spark):
         hi = s[min(n, math.ceil((p + 0.01) * n)) - 1]
         assert lo <= r[name] <= hi
     assert r["n"] == n
+
+
+def test_density_leaves_out_a_group_of_one_value(spark):
+    from railstats.operators.distributions import density
+
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("b", 4)], "g string, v int")
+    assert {r["g"] for r in density(rows, "v", ["g"]).collect()} == {"b"}

@@ -63,3 +63,23 @@ def test_refresh_equals_batch_rebuild(spark):
     figures = sorted(refresher.figures().select("service_date", "n", "gt5", "mean").collect())
     batch = sorted(daily_figures(feed.named_legs).select("service_date", "n", "gt5", "mean").collect())
     assert figures == batch
+
+
+def test_delivery_split_over_two_batches_keeps_both_parts(spark):
+    first, _, _ = _batches(spark)
+    halves = [first.filter("stop_seq = 1"), first.filter("stop_seq > 1")]
+    root = tempfile.mkdtemp(prefix="refresh-")
+    overrides = spark.createDataFrame([], "service_date date, title string")
+    aliases = spark.createDataFrame([], "bad_name string, good_name string")
+    split = DeliveryRefresher(spark, os.path.join(root, "split"), overrides, aliases)
+    for epoch in (0, 1, 1):  # the second batch is replayed
+        split.apply(halves[epoch], epoch)
+    whole = DeliveryRefresher(spark, os.path.join(root, "whole"), overrides, aliases)
+    whole.apply(first, 0)
+    # a new object on the same store goes on where the last one stopped
+    again = DeliveryRefresher(spark, os.path.join(root, "split"), overrides, aliases)
+    stops = lambda r: sorted(stored_current_stops(r).select(*RAW_STOP_COLUMNS).collect())
+    assert len(stops(again)) == first.count()
+    assert stops(again) == stops(whole)
+    assert sorted(again.legs().select(*BUILD_COLUMNS).collect()) == sorted(whole.legs().select(*BUILD_COLUMNS).collect())
+    assert sorted(again.figures().collect()) == sorted(whole.figures().collect())
