@@ -15,6 +15,8 @@ from railstats.llm.paragraph_dedup import repeated_paragraphs
 from railstats.llm.quality_classifier import score_quality
 from railstats.llm.quality_rules import judge
 from railstats.llm.secrets import find_secrets
+from railstats.llm.warc import archive_pages, page_records
+from railstats.session import new_run_dir
 from railstats.sources.tables import read_table
 
 
@@ -81,3 +83,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = score_quality(documents, labels.where(~held_out))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives, and the records that are read back from them."""
+    folder = new_run_dir(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return page_records(spark, folder, payload=False).drop("target_uri")
