@@ -15,6 +15,7 @@ from railstats.llm.paragraph_dedup import repeated_paragraphs
 from railstats.llm.quality_classifier import score_quality
 from railstats.llm.quality_rules import judge
 from railstats.llm.secrets import find_secrets
+from railstats.llm.suffix_dedup import remove_repeated_strings
 from railstats.llm.warc import archive_pages, page_records
 from railstats.session import new_run_dir
 from railstats.sources.tables import read_table
@@ -90,3 +91,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "archives")
     archive_pages(read_table(spark, data_dir, "pages"), folder)
     return page_records(spark, folder, payload=False).drop("target_uri")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that earlier documents have."""
+    found = remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
