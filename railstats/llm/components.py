@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from railstats.session import materialize
 
+EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; the component is its least node.
@@ -28,11 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return stars.select(a.alias("node"), b.alias("component")).union(
                 stars.select(b, b).distinct())
         seen = size
+        # few edges need few tasks, however many partitions the session asks for
+        stars = stars.coalesce(1 + size[0] // EDGES_PER_TASK)
         both = stars.union(stars.select(b, a))
         least = both.groupBy(a.alias("node")).agg(F.min("b").alias("least"))
         least = least.select("node", F.least("node", "least").alias("least"))
-        large = both.where(b > a).join(least, a == F.col("node")).select(b.alias("a"), F.col("least").alias("b"))
-        large = large.where(a != b).distinct()
+        large = both.where(b > a).join(least, a == F.col("node")).select(b.alias("a"), F.col("least").alias("b")).where(a != b)
         low = large.groupBy(a.alias("node")).agg(F.min("b").alias("least"))
         small = large.join(low, a == F.col("node")).select(b.alias("a"), F.col("least").alias("b"))
         stars = materialize(small.where(a != b).union(
