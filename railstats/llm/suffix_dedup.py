@@ -53,11 +53,11 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
-    """(text, place, mark, context, first, last) of the anchors of texts that lie end to end.
+    """(text, mark, context, first, last) of the anchors of texts that lie end to end, and ``least``.
 
     ``mark`` is a hash of the gram at ``place``.  Strings of ``length`` bytes that
     hold the whole gram start between ``first`` and ``last``; ``context`` is a
-    hash of all bytes that they cover.
+    hash of all bytes that they cover.  ``least`` has the mark of the string at each place.
     """
     gram = length // 2
     width = length - gram + 1
@@ -77,7 +77,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     first = np.maximum(place + gram - length, offsets[text])
     last = np.minimum(place, offsets[text + 1] - length)
     context = hashed(first, last + length) + (place - first).astype(np.uint64)
-    return text, place, grams[place].view(np.int64), mix(context).view(np.int64) >> 32, first, last
+    return text, grams[place].view(np.int64), mix(context).view(np.int64) >> 32, first, last, least.view(np.int64)
 
 
 def _anchored(length: int):
@@ -86,7 +86,7 @@ def _anchored(length: int):
             data, offsets = utf8(batch["text"])
             for a, b in steps(offsets):
                 at = offsets[a: b + 1]
-                text, _, mark, context, _, _ = anchors(data[at[0]: at[-1]], at - at[0], length)
+                text, mark, context, *_ = anchors(data[at[0]: at[-1]], at - at[0], length)
                 if len(text):
                     yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(text + a)), pa.array(mark),
                                                       pa.array(context.astype(np.int32))], ["id", "mark", "context"])
@@ -94,18 +94,22 @@ def _anchored(length: int):
 
 
 def _chosen(batch: pa.RecordBatch, length: int):
-    """For each text with shared anchors: (row, bytes, bounds of its known repeats, bounds of its open strings)."""
+    """For each text: (row, bytes, starts of the strings that are known to repeat, starts of the open ones)."""
     data, offsets = utf8(batch["text"])
     shared = batch["shared"].to_pylist()
     for row, found in enumerate(shared):
         piece = data[offsets[row]: offsets[row + 1]]
-        known = opened = np.empty((0, 2), np.int64)
+        known = opened = np.empty(0, np.int64)
         if found:
-            _, _, mark, context, first, last = anchors(piece, np.array([0, len(piece)]), length)
+            _, mark, context, first, last, least = anchors(piece, np.array([0, len(piece)]), length)
             told = {(f["mark"], f["context"]): f["open"] for f in found}
             state = np.array([told.get(key, -1) for key in zip(mark.tolist(), context.tolist())])
             bounds = np.stack([first, last], 1)
-            known, opened = bounds[state == 0], bounds[state == 1]
+            known = _starts(bounds[state == 0], len(piece))
+            # a string can only repeat where the anchor of its own least gram is shared
+            opened = _starts(bounds[state == 1], len(piece))
+            opened = opened[np.isin(least[opened], mark[state == 1])]
+            opened = np.setdiff1d(opened, known, assume_unique=True)
         yield row, piece, known, opened
 
 
@@ -131,10 +135,9 @@ def _runs(length: int, buckets: int):
             strings, rows, places = [], [], []
             for row, piece, _, opened in _chosen(batch, length):
                 if len(opened):
-                    at = _starts(opened, len(piece))
-                    strings.append(np.lib.stride_tricks.sliding_window_view(piece, length)[at])
-                    rows.append(np.full(len(at), row))
-                    places.append(at)
+                    strings.append(np.lib.stride_tricks.sliding_window_view(piece, length)[opened])
+                    rows.append(np.full(len(opened), row))
+                    places.append(opened)
             if not strings:
                 continue
             strings, rows, places = np.concatenate(strings), np.concatenate(rows), np.concatenate(places)
@@ -147,9 +150,9 @@ def _runs(length: int, buckets: int):
             for a, b in zip(cuts[:-1], cuts[1:]):
                 shared, rest = front_coded(strings[a:b])
                 ids = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch["id"].take(pa.array(rows[a:b])))
-                where = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), pa.array(places[a:b], pa.int64()))
+                where = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), pa.array(places[a:b], pa.int32()))
                 yield pa.RecordBatch.from_arrays([pa.array([int(head[a])], pa.int32()), pa.array([shared], pa.binary()),
-                                                  pa.array([rest], pa.binary()), ids, where],
+                                                  pa.array([pa.compress(rest, "zstd", asbytes=True)], pa.binary()), ids, where],
                                                  ["bucket", "shared", "rest", "ids", "places"])
     return run
 
@@ -215,7 +218,8 @@ def _repeats(length: int):
         for bucket in groups(batches, "bucket"):
             kind = bucket.schema.field("ids").type.value_type
             columns = (bucket[c].to_pylist() for c in ("shared", "rest", "ids", "places"))
-            runs = [((n, s, i, p) for (n, s), i, p in zip(decoded(shared, rest, length), ids, places))
+            unpacked = lambda shared, rest: pa.decompress(rest, length * len(shared) - sum(shared), "zstd", asbytes=True)
+            runs = [((n, s, i, p) for (n, s), i, p in zip(decoded(shared, unpacked(shared, rest), length), ids, places))
                     for shared, rest, ids, places in zip(*columns)]
             out, equal = [], []
             for shared, _, id, place in merged(runs):
@@ -239,10 +243,10 @@ def _cut(length: int):
             more = batch["places"].to_pylist()
             for row, piece, known, _ in _chosen(batch, length):
                 if more[row]:
-                    known = np.concatenate([known, np.array(more[row], np.int64)[:, None].repeat(2, 1)])
+                    known = np.concatenate([known, np.array(more[row], np.int64)])
                 gone = np.zeros(len(piece) + 2, bool)
                 if len(known):
-                    gone[1 + _starts(known + [0, length - 1], len(piece))] = True
+                    gone[1 + _starts(np.stack([known, known + length - 1], 1), len(piece))] = True
                 edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2)
                 spans.append([{"start": int(a), "end": int(b)} for a, b in edges])
                 kept.append(piece[~gone[1:-1]].tobytes())
@@ -274,7 +278,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, id: str = "d
     buckets = max(64, 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     opened = rows.join(shared.where(F.exists("shared", lambda s: s["open"] == 1)), "id")
     runs = opened.select("id", "text", "shared").mapInArrow(
-        _runs(length, buckets), f"bucket int, shared binary, rest binary, ids array<{kind}>, places array<long>")
+        _runs(length, buckets), f"bucket int, shared binary, rest binary, ids array<{kind}>, places array<int>")
     repeats = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats(length), f"id {kind}, place long")
     places = repeats.groupBy("id").agg(F.collect_list("place").alias("places"))
     return rows.join(shared, "id", "left").join(places, "id", "left").select("id", "text", "shared", "places").mapInArrow(
