@@ -102,8 +102,10 @@ def _chosen(batch: pa.RecordBatch, length: int):
         known = opened = np.empty(0, np.int64)
         if found:
             _, mark, context, first, last, least = anchors(piece, np.array([0, len(piece)]), length)
-            told = {(f["mark"], f["context"]): f["open"] for f in found}
-            state = np.array([told.get(key, -1) for key in zip(mark.tolist(), context.tolist())])
+            told = np.sort(np.array(found, np.int64))
+            keys = (mark ^ (context << 32)) & ~1
+            at = np.minimum(np.searchsorted(told, keys), len(told) - 1)
+            state = np.where(told[at] & ~1 == keys, told[at] & 1, -1)
             bounds = np.stack([first, last], 1)
             known = _starts(bounds[state == 0], len(piece))
             # a string can only repeat where the anchor of its own least gram is shared
@@ -273,10 +275,12 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, id: str = "d
     shared = marks.selectExpr(
         "id", "mark", "context", "min(id) over (partition by mark, context) first",
         "min(context) over (partition by mark) != max(context) over (partition by mark) differs").where(
-        "first < id or differs").selectExpr("id", "mark", "context", "int(first = id) open")
-    shared = materialize(shared.groupBy("id").agg(F.collect_set(F.struct("mark", "context", "open")).alias("shared")))
+        "first < id or differs")
+    # one number names a mark with its context; its last bit tells an open one
+    key = F.expr("(mark ^ shiftleft(bigint(context), 32)) & ~1L | bigint(first = id)")
+    shared = materialize(shared.groupBy("id").agg(F.collect_set(key).alias("shared")))
     buckets = max(64, 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    opened = rows.join(shared.where(F.exists("shared", lambda s: s["open"] == 1)), "id")
+    opened = rows.join(shared.where(F.exists("shared", lambda s: s.bitwiseAND(F.lit(1)) == 1)), "id")
     runs = opened.select("id", "text", "shared").mapInArrow(
         _runs(length, buckets), f"bucket int, shared binary, rest binary, ids array<{kind}>, places array<int>")
     repeats = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats(length), f"id {kind}, place long")
