@@ -110,10 +110,8 @@ def repeated_paragraphs(documents: DataFrame, id: str = "doc_id", text: str = "t
     rows = documents.select(documents[id].alias("id"), documents[text].alias("text"))
     places = materialize(rows.mapInArrow(_places(shingle_words, min_words), f"id {kind}, line long, set_id long"))
     bands = rows.mapInArrow(_banded(shingle_words, min_words), "band long, set_id long")
-    # many bands have one paragraph only; the others become stars around their least set
-    least = bands.groupBy("band").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head != last")
-    stars = materialize(bands.join(least, "band").where("set_id != head").select(
-        F.col("set_id").alias("a"), F.col("head").alias("b")).distinct())
+    # the sets of a band become a star around the least of them
+    stars = materialize(bands.selectExpr("set_id a", "min(set_id) over (partition by band) b").where("a != b").distinct())
     families = connected_components(stars).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
     holders = places.join(families, "set_id").groupBy("set_id").agg(F.min("id").alias("id"))
