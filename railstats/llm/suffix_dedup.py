@@ -4,8 +4,9 @@ Sorting every suffix of a corpus would move many times its size.  So suffixes
 are first ruled out by hashes: each string of ``length`` bytes contains a short
 gram of least hash, its anchor, and an anchor that only one document has begins
 no repeated string.  Where all bytes around an anchor equal those of an earlier
-document, they are known to repeat.  Only around the other shared anchors are
-suffixes sorted.  Tasks exchange them as front-coded runs, which a loser tree
+document, they are known to repeat.  Elsewhere, a repeated string needs equal
+bytes for at least half of the way on one side of its anchor.  Only where some
+document has them are suffixes sorted.  Tasks exchange them as front-coded runs, which a loser tree
 merges without comparing a known common prefix again.
 """
 
@@ -57,9 +58,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
 
     ``mark`` is a hash of the gram at ``place``.  Strings of ``length`` bytes that
     hold the whole gram start between ``first`` and ``last``; ``context`` is a
-    hash of all bytes that they cover.  ``least`` has the mark of the string at each place.
+    hash of all bytes that they cover.  Its last two bytes stand for the half on the
+    left and the half on the right; equal strings agree in one of them.  ``least`` has
+    the mark of the string at each place.
     """
-    gram = length // 2
+    gram = length // 3
     width = length - gram + 1
     if len(data) < length:
         return (np.empty(0, np.int64),) * 6
@@ -76,8 +79,13 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     text = np.searchsorted(offsets, place, side="right") - 1
     first = np.maximum(place + gram - length, offsets[text])
     last = np.minimum(place, offsets[text + 1] - length)
-    context = hashed(first, last + length) + (place - first).astype(np.uint64)
-    return text, grams[place].view(np.int64), mix(context).view(np.int64) >> 32, first, last, least.view(np.int64)
+    context = mix(hashed(first, last + length) + (place - first).astype(np.uint64))
+    half = (length - gram + 1) // 2
+    left = hashed(np.maximum(place - half, offsets[text]), place)
+    right = hashed(place + gram, np.minimum(place + length - half + 1, offsets[text + 1]))
+    byte = np.uint64(255)
+    context = context >> 32 << 16 | (left & byte) << 8 | right & byte
+    return text, grams[place].view(np.int64), context.view(np.int64), first, last, least.view(np.int64)
 
 
 def _anchored(length: int):
@@ -89,7 +97,7 @@ def _anchored(length: int):
                 text, mark, context, *_ = anchors(data[at[0]: at[-1]], at - at[0], length)
                 if len(text):
                     yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(text + a)), pa.array(mark),
-                                                      pa.array(context.astype(np.int32))], ["id", "mark", "context"])
+                                                      pa.array(context)], ["id", "mark", "context"])
     return run
 
 
@@ -103,7 +111,7 @@ def _chosen(batch: pa.RecordBatch, length: int):
         if found:
             _, mark, context, first, last, least = anchors(piece, np.array([0, len(piece)]), length)
             told = np.sort(np.array(found, np.int64))
-            keys = (mark ^ (context << 32)) & ~1
+            keys = (mark ^ (context << 16)) & ~1
             at = np.minimum(np.searchsorted(told, keys), len(told) - 1)
             state = np.where(told[at] & ~1 == keys, told[at] & 1, -1)
             bounds = np.stack([first, last], 1)
@@ -270,20 +278,21 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, id: str = "d
     """
     kind = documents.schema[id].dataType.simpleString()
     rows = documents.select(documents[id].alias("id"), documents[text].alias("text"))
-    marks = rows.where("id is not null").mapInArrow(_anchored(length), f"id {kind}, mark long, context int")
+    marks = rows.where("id is not null").mapInArrow(_anchored(length), f"id {kind}, mark long, context long")
     # the first document of a context stands for all others that have it
-    shared = marks.selectExpr(
+    differs = "min(context) over (partition by mark, {0}) != max(context) over (partition by mark, {0})"
+    shared = marks.repartition("mark").selectExpr(
         "id", "mark", "context", "min(id) over (partition by mark, context) first",
-        "min(context) over (partition by mark) != max(context) over (partition by mark) differs").where(
-        "first < id or differs")
+        f"{differs.format('context & 65280')} or {differs.format('context & 255')} differs").where("first < id or differs")
     # one number names a mark with its context; its last bit tells an open one
-    key = F.expr("(mark ^ shiftleft(bigint(context), 32)) & ~1L | bigint(first = id)")
+    key = F.expr("(mark ^ shiftleft(context, 16)) & ~1L | bigint(first = id)")
     shared = materialize(shared.groupBy("id").agg(F.collect_set(key).alias("shared")))
     buckets = max(64, 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    opened = rows.join(shared.where(F.exists("shared", lambda s: s.bitwiseAND(F.lit(1)) == 1)), "id")
-    runs = opened.select("id", "text", "shared").mapInArrow(
+    # both uses of this join have the same plan, so the texts are shuffled once
+    told = rows.join(shared, "id", "left")
+    runs = told.select("id", "text", "shared").mapInArrow(
         _runs(length, buckets), f"bucket int, shared binary, rest binary, ids array<{kind}>, places array<int>")
     repeats = runs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats(length), f"id {kind}, place long")
     places = repeats.groupBy("id").agg(F.collect_list("place").alias("places"))
-    return rows.join(shared, "id", "left").join(places, "id", "left").select("id", "text", "shared", "places").mapInArrow(
+    return told.join(places, "id", "left").select("id", "text", "shared", "places").mapInArrow(
         _cut(length), f"id {kind}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", id)
