@@ -66,10 +66,12 @@ def foreign_stations(stops: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def drop_foreign_stations(stops: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+def drop_foreign_stations(stops: DataFrame, rules: FeedRules = DEFAULT_RULES,
+                          history: DataFrame | None = None) -> DataFrame:
     """Step 2: on the rule days, drop rows of stations that lack ``km`` on any day.
 
-    The station set comes from all days.  It is computed once and
+    The station set comes from all days: those of ``history``, where ``stops``
+    are only a part of them.  It is computed once and
     checkpointed; when a bounded count proves it small it is broadcast into a
     single anti join whose condition also tests the day, so the stop rows are
     read once and never shuffled.  A large set is instead joined with the
@@ -78,7 +80,8 @@ def drop_foreign_stations(stops: DataFrame, rules: FeedRules = DEFAULT_RULES) ->
     if not rules.foreign_rule_dates:
         return stops
     dates = [F.lit(d) for d in rules.foreign_rule_dates]
-    foreign = materialize(stops.filter(F.col("km").isNull()).select("station").distinct())
+    everything = stops if history is None else history
+    foreign = materialize(everything.filter(F.col("km").isNull()).select("station").distinct())
     on_rule_days = F.col("service_date").isin(*dates)
     if row_count_at_most(foreign, BROADCAST_ROW_LIMIT):
         f = F.broadcast(foreign.select(F.col("station").alias("_foreign")))
@@ -119,11 +122,12 @@ def mask_impossible_dwell(stops: DataFrame, rules: FeedRules = DEFAULT_RULES) ->
 
 def prepared_stops(current: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
     """Current stops after steps 1 to 5, raw texts kept beside the minutes."""
-    s = blanks_to_null(current)
-    s = drop_foreign_stations(s, rules)
-    s = keep_measured_stops(s)
-    s = add_clock_minutes(s)
-    return mask_impossible_dwell(s, rules)
+    return timed_stops(drop_foreign_stations(blanks_to_null(current), rules), rules)
+
+
+def timed_stops(domestic: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:
+    """Steps 3 to 5, for stops that have been through steps 1 and 2."""
+    return mask_impossible_dwell(add_clock_minutes(keep_measured_stops(domestic)), rules)
 
 
 def masked_dwell_stops(current: DataFrame, rules: FeedRules = DEFAULT_RULES) -> DataFrame:

@@ -1,20 +1,26 @@
 """The chain from stored inputs to the published leg table, for one input folder.
 
 ``Feed`` names each intermediate of the preprocessing once, so that a job or
-an analysis built on several of them shares one plan.  Everything is lazy
-except ``legs``: the labelled leg table needs labels computed over all
-history, so the named legs are checkpointed once and both the label
-aggregate and the labelled output read that checkpoint.
+an analysis built on several of them shares one plan.  The stop and leg tables
+are lazy.  Three small side tables are computed as soon as a plan needs them:
+the foreign stations, the run ids of days delivered without them, and the train
+labels, which are counted over all history.
+
+``Feed.during`` gives the feed of a period.  It reads only the period's stops,
+but for the labels and, on a rule day, the foreign stations.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstats.operators import clean, enrich, legs as legs_ops, quality
+from railstats.operators.selection import in_period
 from railstats.rules import DEFAULT_RULES, FeedRules
 from railstats.session import broadcast_if_small, materialize
 from railstats.sources import dimensions, pages as pages_src
@@ -37,6 +43,15 @@ class Feed:
         self.data_dir = data_dir
         self.rules = rules
         self._raw = raw
+        self._history: Feed | None = None
+
+    def during(self, start: dt.date, end: dt.date) -> Feed:
+        """The feed of the days from ``start`` to ``end``, both included."""
+        days = tuple(d for d in self.rules.foreign_rule_dates if start <= d <= end)
+        part = Feed(self.spark, self.data_dir, replace(self.rules, foreign_rule_dates=days),
+                    raw=in_period(self.raw, start, end))
+        part._history = self._history or self
+        return part
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -57,11 +72,12 @@ class Feed:
     @cached_property
     def domestic(self) -> DataFrame:
         """After the foreign-station rule (step 2): the input of the checks."""
-        return clean.drop_foreign_stations(self.blanked, self.rules)
+        history = None if self._history is None else self._history.blanked
+        return clean.drop_foreign_stations(self.blanked, self.rules, history)
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return clean.prepared_stops(self.current, self.rules)
+        return clean.timed_stops(self.domestic, self.rules)
 
     @cached_property
     def numbered(self) -> DataFrame:
@@ -101,22 +117,18 @@ class Feed:
         named = enrich.with_train_names(self.decomposed, self.rules)
         return enrich.alias_stations(named, self.aliases)
 
-    @cached_property
-    def stored_named_legs(self) -> DataFrame:
-        return materialize(self.named_legs)
-
     @cached_property
     def labels(self) -> DataFrame:
         """Label, class and leg count per train number over all history."""
-        named = enrich.with_train_names(self.decomposed, self.rules)
-        return enrich.train_labels(named, self.rules)
+        if self._history is not None:
+            return self._history.labels
+        counts = enrich.name_counts_of_stops(self.usable, self.rules)
+        return materialize(enrich.labels_from_counts(counts, self.rules))
 
     @cached_property
     def legs(self) -> DataFrame:
         """The published leg table, with labels and classes."""
-        stored = self.stored_named_legs
-        labels = enrich.train_labels(stored, self.rules)
-        return enrich.attach_labels(stored, labels).select(*BUILD_COLUMNS)
+        return enrich.attach_labels(self.named_legs, self.labels).select(*BUILD_COLUMNS)
 
     @cached_property
     def stations(self) -> DataFrame:

@@ -23,11 +23,11 @@ from railstats.operators.ordering import locale_rank
 from railstats.operators.selection import latest_date, latest_period
 from railstats.plans import analyses as an
 from railstats.plans.feed import BUILD_COLUMNS, Feed, page_feed
-from railstats.rules import BAND_COLUMNS, BAND_NAMES, DEFAULT_RULES, FeedRules
-from railstats.session import broadcast_if_small, materialize, new_run_dir
+from railstats.rules import BAND_COLUMNS, BAND_NAMES
+from railstats.session import materialize, new_run_dir
 from railstats.sources import pages as pages_src
 from railstats.sources.tables import (
-    export_csv, read_csv_export, write_by_day, write_raw, write_table,
+    export_csv, write_by_day, write_raw, write_table,
 )
 
 # Preset views: the busiest station of the network, the month of the maps and
@@ -265,22 +265,22 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- maps
 
 def arrival_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = Feed(spark, data_dir)
+    f = Feed(spark, data_dir).during(*MONTH)
     return an.delay_map(f.named_legs, f.stations, "total", "mean", *MONTH)
 
 
 def departure_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = Feed(spark, data_dir)
+    f = Feed(spark, data_dir).during(*MONTH)
     return an.delay_map(f.named_legs, f.stations, "departure", "gt5", *MONTH)
 
 
 def dwell_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = Feed(spark, data_dir)
+    f = Feed(spark, data_dir).during(*MONTH)
     return an.delay_map(f.named_legs, f.stations, "dwell", "mean", *MONTH)
 
 
 def running_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = Feed(spark, data_dir)
+    f = Feed(spark, data_dir).during(*MONTH)
     return an.delay_map(f.named_legs, f.stations, "running", "p90", *MONTH)
 
 
@@ -294,50 +294,50 @@ def unlocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = Feed(spark, data_dir)
+    f = Feed(spark, data_dir).during(*MONTH)
     return an.traffic_map(f.named_legs, f.stations, "departing", *MONTH)
 
 
 # ---------------------------------------------------------------- distributions
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.delay_histogram(Feed(spark, data_dir).named_legs, *TWO_WEEKS)
+    return an.delay_histogram(Feed(spark, data_dir).during(*TWO_WEEKS).named_legs, *TWO_WEEKS)
 
 
 def positive_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.delay_histogram(Feed(spark, data_dir).named_legs, *TWO_WEEKS, positive_only=True)
+    return an.delay_histogram(Feed(spark, data_dir).during(*TWO_WEEKS).named_legs, *TWO_WEEKS, positive_only=True)
 
 
 def daily_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.daily_density(Feed(spark, data_dir).named_legs, *TWO_WEEKS)
+    return an.daily_density(Feed(spark, data_dir).during(*TWO_WEEKS).named_legs, *TWO_WEEKS)
 
 
 def daily_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.daily_boxplot(Feed(spark, data_dir).named_legs, *TWO_WEEKS)
+    return an.daily_boxplot(Feed(spark, data_dir).during(*TWO_WEEKS).named_legs, *TWO_WEEKS)
 
 
 # ---------------------------------------------------------------- records
 
 def delay_records_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.delay_records(Feed(spark, data_dir).legs, "total", *RECORDS_WEEK)
+    return an.delay_records(Feed(spark, data_dir).during(*RECORDS_WEEK).legs, "total", *RECORDS_WEEK)
 
 
 def delay_records_departure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.delay_records(Feed(spark, data_dir).legs, "departure", *RECORDS_WEEK)
+    return an.delay_records(Feed(spark, data_dir).during(*RECORDS_WEEK).legs, "departure", *RECORDS_WEEK)
 
 
 def delay_records_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.delay_records(Feed(spark, data_dir).legs, "dwell", *RECORDS_WEEK,
+    return an.delay_records(Feed(spark, data_dir).during(*RECORDS_WEEK).legs, "dwell", *RECORDS_WEEK,
                             classes=DWELL_RECORD_CLASSES)
 
 
 def delay_records_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.delay_records(Feed(spark, data_dir).legs, "running", *RECORDS_WEEK,
+    return an.delay_records(Feed(spark, data_dir).during(*RECORDS_WEEK).legs, "running", *RECORDS_WEEK,
                             stations=[HUB_STATION])
 
 
 def delay_records_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = an.delay_records(Feed(spark, data_dir).legs, "total", *RECORDS_WEEK)
+    records = an.delay_records(Feed(spark, data_dir).during(*RECORDS_WEEK).legs, "total", *RECORDS_WEEK)
     return an.records_page(records, RECORD_SEARCH, REPORT_PAGE_SIZE, 2)
 
 
@@ -383,41 +383,37 @@ def weather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 NO_DAYS = (dt.date(1, 1, 2), dt.date(1, 1, 1))
 
 
-def latest_arrival_date(legs: DataFrame, current: DataFrame | None = None):
+def latest_arrival_date(feed: Feed) -> dt.date | None:
     """The latest service date with an arrival.
 
-    Legs of a day depend only on that day's stops, so a date filter on the
-    legs reaches the stop scan.  The latest delivered day is probed first,
-    then the last month, and all history only if both hold no arrival; on a
-    long history the answer therefore costs a day's work, not a full pass.
+    The latest delivered day is probed first, then the last month, and all
+    history only if both hold no arrival; on a long history the answer
+    therefore costs a day's work, not a full pass.
     """
-    if current is not None:
-        top = current.agg(F.max("service_date")).first()[0]
-        if top is None:
-            return None
-        for days in (0, 31):
-            start = top - dt.timedelta(days=days)
-            m = latest_date(legs.filter(F.col("service_date").between(F.lit(start), F.lit(top))))
-            if m is not None:
-                return m
-    return latest_date(legs)
+    top = feed.raw.agg(F.max("service_date")).first()[0]
+    if top is None:
+        return None
+    for days in (0, 31):
+        latest = latest_date(feed.during(top - dt.timedelta(days=days), top).named_legs)
+        if latest is not None:
+            return latest
+    return latest_date(feed.named_legs)
 
 
-def _latest(legs: DataFrame, period: str, current: DataFrame | None = None):
-    """Bounds of the latest day, week or month of arrivals, read as one scalar."""
-    m = latest_arrival_date(legs, current)
-    return NO_DAYS if m is None else latest_period(m, period)
+def _latest(feed: Feed, period: str) -> tuple[dt.date, dt.date]:
+    """Bounds of the latest day, week or month of arrivals."""
+    latest = latest_arrival_date(feed)
+    return NO_DAYS if latest is None else latest_period(latest, period)
 
 
 def latest_period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date ranges of the latest day, week and month, with their labels."""
     f = Feed(spark, data_dir)
-    legs = f.named_legs
-    m = latest_arrival_date(legs, f.current)
+    m = latest_arrival_date(f)
     schema = "period string, start_date date, end_date date, label string"
     if m is None:
         return spark.createDataFrame([], schema)
-    rows = []
+    rows, legs = [], f.during(*latest_period(m, "month")).named_legs
     for period in ("day", "week", "month"):
         start, end = latest_period(m, period)
         rows.append((period, start, end, an.period_text(legs, start, end)))
@@ -426,51 +422,49 @@ def latest_period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punctuality_report_default(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feed(spark, data_dir)
-    bounds = _latest(f.named_legs, "week", f.current)
-    return an.punctuality_report(f.named_legs, *bounds, by=["service_date"])
+    bounds = _latest(f, "week")
+    return an.punctuality_report(f.during(*bounds).named_legs, *bounds, by=["service_date"])
 
 
 def punctuality_report_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    legs = Feed(spark, data_dir).legs
-    bounds = _latest(legs, "month")
+    f = Feed(spark, data_dir)
+    bounds = _latest(f, "month")
     metrics = ("n", "gt5", "gt20", "mean", "median", "p90")
-    report = an.punctuality_report(legs, *bounds, by=["train_class"], metrics=metrics,
-                                   with_period=True)
-    return report
+    return an.punctuality_report(f.during(*bounds).legs, *bounds, by=["train_class"], metrics=metrics,
+                                 with_period=True)
 
 
 def punctuality_report_by_class_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last month's punctuality for each pair of train class and arrival station."""
-    legs = Feed(spark, data_dir).legs
-    report = an.punctuality_report(legs, *_latest(legs, "month"), by=["train_class", "to_station"],
+    f = Feed(spark, data_dir)
+    bounds = _latest(f, "month")
+    report = an.punctuality_report(f.during(*bounds).legs, *bounds, by=["train_class", "to_station"],
                                    metrics=("n", "bands", "gt5", "gt20", "mean"), with_period=True)
     return report.withColumnRenamed("to_station", "station")
 
 
 def punctuality_report_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feed(spark, data_dir)
-    legs = f.named_legs
-    bounds = _latest(legs, "month", f.current)
+    bounds = _latest(f, "month")
     metrics = ("n", "gt5", "gt20", "mean", "p90", "max")
-    report = an.punctuality_report(legs, *bounds, by=["to_station"], metrics=metrics)
+    report = an.punctuality_report(f.during(*bounds).named_legs, *bounds, by=["to_station"], metrics=metrics)
     return report.select(F.col("to_station").alias("station"), "n", "gt5", "gt20", "mean",
                          "p90", "max")
 
 
 def punctuality_report_by_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected trains (every InterCity number) in the last week, per label."""
-    legs = Feed(spark, data_dir).legs
-    bounds = _latest(legs, "week")
-    selected = (legs.filter(F.col("train_class") == "InterCity")
-                .select("train_number").distinct())
-    chosen = legs.join(broadcast_if_small(selected), "train_number", "left_semi")
+    f = Feed(spark, data_dir)
+    bounds = _latest(f, "week")
+    # a number has one class, so the class picks whole numbers
+    chosen = f.during(*bounds).legs.filter((F.col("train_class") == "InterCity") & F.col("train_number").isNotNull())
     metrics = ("n", "gt5", "gt20", "mean", "median", "max")
     report = an.punctuality_report(chosen, *bounds, by=["train_label"], metrics=metrics)
     return report.select("train_label", "n", "gt5", "gt20", "mean", "median", "max")
 
 
 def punctuality_report_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    legs = Feed(spark, data_dir).named_legs
+    legs = Feed(spark, data_dir).during(*MONTH).named_legs
     return an.punctuality_report(legs, *MONTH, by=[], metrics=stats.METRICS,
                                  with_period=True)
 
@@ -478,13 +472,12 @@ def punctuality_report_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def punctuality_report_station_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week at the three busiest arrival stations, per day and station."""
     f = Feed(spark, data_dir)
-    legs = f.named_legs
-    bounds = _latest(legs, "week", f.current)
-    busiest = (legs_ops.arrivals(legs).groupBy("to_station").agg(F.count(F.lit(1)).alias("n"))
+    bounds = _latest(f, "week")
+    busiest = (legs_ops.arrivals(f.named_legs).groupBy("to_station").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), F.col("to_station").asc()).limit(3))
     stations = [r["to_station"] for r in busiest.collect()]
     metrics = ("n", "gt5", "gt20", "mean")
-    report = an.punctuality_report(legs, *bounds, by=["service_date", "to_station"],
+    report = an.punctuality_report(f.during(*bounds).named_legs, *bounds, by=["service_date", "to_station"],
                                    metrics=metrics, stations=stations)
     return report.select("service_date", F.col("to_station").alias("station"), "n", "gt5",
                          "gt5_count", "gt20", "gt20_count", "mean")
@@ -526,8 +519,3 @@ def daily_figures(legs: DataFrame) -> DataFrame:
     """Per day: n, gt5 and gt20 shares with counts, and the clamped mean."""
     return stats.wide_stats(legs_ops.arrivals(legs), "cum_delay", ["service_date"],
                             ("n", "gt5", "gt20", "mean"))
-
-
-def with_rules(rules: FeedRules = DEFAULT_RULES):
-    """A ``Feed`` factory bound to other feed rules."""
-    return lambda spark, data_dir: Feed(spark, data_dir, rules)
