@@ -62,7 +62,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     left and the half on the right; equal strings agree in one of them.  ``least`` has
     the mark of the string at each place.
     """
-    gram = length // 3
+    gram = length // 2
     width = length - gram + 1
     if len(data) < length:
         return (np.empty(0, np.int64),) * 6
