@@ -258,8 +258,8 @@ def additive_identity_check(legs: DataFrame) -> DataFrame:
                     (F.col("delay_sum") - F.col("cum_delay")).alias("diff")))
 
 
-def arrival_delay_components(legs: DataFrame) -> DataFrame:
-    """Each arrival delay split into departure, dwell and running parts."""
+def _arrival_parts(legs: DataFrame) -> DataFrame:
+    """Arrivals with a delay, its parts so far and ``_nulls``, the unknown delays so far."""
     run = _run_prefix(legs)
     d = F.col("delay").cast("bigint")
     t = F.col("leg_type")
@@ -269,12 +269,72 @@ def arrival_delay_components(legs: DataFrame) -> DataFrame:
         "running_part": F.sum(F.when(t.isin(*ARRIVAL_TYPES), d)).over(run),
         "_nulls": F.sum(F.col("delay").isNull().cast("int")).over(run),
     })
-    return (parts.filter(t.isin(*ARRIVAL_TYPES) & F.col("cum_delay").isNotNull()
-                         & (F.col("_nulls") == 0))
+    return parts.filter(t.isin(*ARRIVAL_TYPES) & F.col("cum_delay").isNotNull())
+
+
+def arrival_delay_components(legs: DataFrame) -> DataFrame:
+    """Each arrival delay split into departure, dwell and running parts."""
+    return (_arrival_parts(legs).filter(F.col("_nulls") == 0)
             .select("service_date", "run_id", "leg_seq", "to_station", "train_class",
                     "departure_part", "dwell_part", "running_part", "cum_delay"))
 
 
+def component_shares(legs: DataFrame) -> DataFrame:
+    """Per day, how much of all arrival delay is due to departures, dwells and running.
+
+    Arrivals whose parts are unknown, or do not add up since a midnight repair
+    changed one of them, are only counted, in ``left_out``.  The shares are null
+    on a day whose delays sum to 0 or less.
+    """
+    kinds = ("departure", "dwell", "running")
+    parts_sum = F.col("departure_part") + F.col("dwell_part") + F.col("running_part")
+    whole = F.coalesce((F.col("_nulls") == 0) & (parts_sum == F.col("cum_delay")), F.lit(False))
+    total = lambda part: F.sum(F.when(whole, F.col(part).cast("bigint")))
+    days = _arrival_parts(legs).groupBy("service_date").agg(
+        F.count_if(whole).alias("n"), F.count_if(~whole).alias("left_out"),
+        total("cum_delay").alias("total_delay"), *[total(f"{k}_part").alias(f"{k}_delay") for k in kinds])
+    share = lambda k: F.when(F.col("total_delay") > 0, 100.0 * F.col(f"{k}_delay") / F.col("total_delay"))
+    return days.filter(F.col("n") > 0).select("*", *[share(k).alias(f"{k}_share") for k in kinds])
+
+
+def unfinished_runs(usable: DataFrame) -> DataFrame:
+    """Per day, the runs still under way when their page was fetched, and the stops lost with them."""
+    seen = F.col("act_arr_min").isNotNull() | F.col("act_dep_min").isNotNull()
+    runs = usable.groupBy("service_date", "run_id").agg(
+        (F.max("stop_no") - F.max(F.when(seen, F.col("stop_no")))).alias("missing"))
+    return runs.groupBy("service_date").agg(
+        F.count("*").alias("runs"), F.count_if(F.col("missing") > 0).alias("unfinished_runs"),
+        (100.0 * F.count_if(F.col("missing") > 0) / F.count("*")).alias("unfinished_share"),
+        F.sum("missing").cast("bigint").alias("missing_stops"))
+
+
+CORRELATED_METRICS = ("gt5", "gt20", "mean", "median", "p75", "p90", "p99", "max")
+WEATHER_VARIABLES = ("temp", "tmin", "tmax", "rhum", "prcp", "wspd", "pres")
+
+
+def weather_correlations(legs: DataFrame, weather: DataFrame, metrics=CORRELATED_METRICS,
+                         variables=WEATHER_VARIABLES) -> DataFrame:
+    """Pearson correlation over days of each delay metric with each weather variable.
+
+    A day counts for a pair when both values are known.  ``r`` is null where one
+    of them has fewer than two distinct values.
+    """
+    daily = stats.wide_stats(arrivals(legs), "cum_delay", ["service_date"], ("n", *metrics))
+    days = daily.join(broadcast_if_small(weather.select("service_date", *variables)), "service_date")
+
+    def pair(metric: str, variable: str):
+        both = F.col(metric).isNotNull() & F.col(variable).isNotNull()
+        x, y = (F.when(both, F.col(c).cast("double")) for c in (metric, variable))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        # unlike F.corr, this does not fail where a value never varies
+        corr = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        r = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+        return F.struct(F.lit(metric).alias("stat"), F.lit(variable).alias("variable"),
+                        F.count_if(both).alias("n_days"), r.alias("r"))
+
+    return days.agg(F.array(*[pair(m, v) for m in metrics for v in variables]).alias("pairs")).select(F.inline("pairs"))
+
+
 def iso_week_calendar(legs: DataFrame) -> DataFrame:
     days = legs.select("service_date").distinct()
     return days.select("service_date", iso_year("service_date").alias("iso_year"),

@@ -219,6 +219,19 @@ def arrival_delay_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.arrival_delay_components(Feed(spark, data_dir).legs)
 
 
+def component_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.component_shares(Feed(spark, data_dir).named_legs)
+
+
+def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.unfinished_runs(Feed(spark, data_dir).clean_stops)
+
+
+def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = Feed(spark, data_dir)
+    return an.weather_correlations(f.named_legs, f.weather)
+
+
 def daily_collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered day: stop rows, pages, clean runs and published legs."""
     f = Feed(spark, data_dir)
