@@ -13,6 +13,9 @@ from railstats.operators.legs import ARRIVAL_TYPES
 # the week spans eight dates and the month thirty-one.
 LATEST_PERIODS = {"day": 0, "week": 7, "month": 30}
 
+# An empty range, for inputs without arrivals.
+NO_DAYS = (dt.date(1, 1, 2), dt.date(1, 1, 1))
+
 # The four delay kinds: legs, measure and where the delay is located.
 DELAY_KINDS = {
     "total": (ARRIVAL_TYPES, "cum_delay", ("to_station",)),
@@ -41,8 +44,13 @@ def latest_date(legs: DataFrame):
     return None if row is None else row["m"]
 
 
-def latest_period(latest: dt.date, period: str):
-    """``(start, end)`` of the latest day, week or month ending at ``latest``."""
+def latest_period(latest: dt.date | None, period: str) -> tuple[dt.date, dt.date]:
+    """``(start, end)`` of the latest day, week or month ending at ``latest``.
+
+    Without a latest date the range is empty.
+    """
+    if latest is None:
+        return NO_DAYS
     return latest - dt.timedelta(days=LATEST_PERIODS[period]), latest
 
 

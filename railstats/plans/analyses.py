@@ -19,11 +19,12 @@ from railstats.functions.columns import (
 from railstats.operators import distributions as dist
 from railstats.operators import stats
 from railstats.operators.legs import ARRIVAL_TYPES, arrivals
+from railstats.operators.regression import least_squares
 from railstats.operators.selection import (
     contains_folded, delay_view, in_period, observed, page, restrict, touching,
 )
 from railstats.rules import BAND_NAMES
-from railstats.session import broadcast_if_small
+from railstats.session import broadcast_if_small, materialize
 
 DEFAULT_REPORT_METRICS = ("n", "bands", "gt5", "gt20", "mean")
 ROLE_OF_LEG = {"origin": ("departing", "from_station"),
@@ -335,6 +336,29 @@ def weather_correlations(legs: DataFrame, weather: DataFrame, metrics=CORRELATED
     return days.agg(F.array(*[pair(m, v) for m in metrics for v in variables]).alias("pairs")).select(F.inline("pairs"))
 
 
+def delay_regression(legs: DataFrame, weather: DataFrame, base_class: str) -> DataFrame:
+    """Least-squares coefficients of arrival delay on class, weekday, date and weather.
+
+    Arrivals on days without temperature, rain or wind are left out.  Classes
+    are compared with ``base_class`` and weekdays with Monday; ``day`` counts from
+    the first day.  Arrivals without a class count as the base.
+    """
+    delay = F.col("cum_delay").cast("bigint")
+    days = observed(arrivals(legs), "cum_delay").groupBy("service_date", "train_class").agg(
+        F.count("*").alias("n"), F.sum(delay).alias("y"), F.sum(delay * delay).alias("yy"))
+    known = weather.select("service_date", "temp", "prcp", "wspd").dropna()
+    groups = materialize(days.join(broadcast_if_small(known), "service_date"))
+    # the classes are those of the naming rules, so they are few
+    first, classes = groups.agg(F.min("service_date"), F.collect_set("train_class")).first()
+    is_class = lambda c: F.coalesce(F.col("train_class") == c, F.lit(False))
+    return least_squares(groups, {
+        "intercept": F.lit(1),
+        **{f"class:{c}": is_class(c) for c in sorted(classes) if c != base_class},
+        **{f"weekday:{d}": iso_weekday("service_date") == d for d in range(2, 8)},
+        "day": F.date_diff("service_date", F.lit(first).cast("date")),
+        **{name: F.col(name) for name in ("temp", "prcp", "wspd")}})
+
+
 def iso_week_calendar(legs: DataFrame) -> DataFrame:
     days = legs.select("service_date").distinct()
     return days.select("service_date", iso_year("service_date").alias("iso_year"),

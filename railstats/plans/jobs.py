@@ -22,7 +22,10 @@ from railstats.operators import quality, stats
 from railstats.operators.ordering import locale_rank
 from railstats.operators.selection import latest_date, latest_period
 from railstats.plans import analyses as an
-from railstats.plans.feed import BUILD_COLUMNS, Feed, page_feed
+from railstats.plans.feed import Feed, page_feed
+from railstats.plans.places import complete_delay_map
+from railstats.plans.places import delay_sources as rank_delay_sources
+from railstats.plans.published import Published, dashboard
 from railstats.rules import BAND_COLUMNS, BAND_NAMES
 from railstats.session import materialize, new_run_dir
 from railstats.sources import pages as pages_src
@@ -153,7 +156,7 @@ def run_build(feed: Feed, out_dir: str) -> DataFrame:
     write_table(quality.quality_summary(feed.checks()), f"{out_dir}/quality")
     legs = feed.legs
     write_by_day(legs, f"{out_dir}/legs")
-    published = feed.spark.read.parquet(f"{out_dir}/legs").select(*BUILD_COLUMNS)
+    published = Published(feed.spark, out_dir).legs
     for name, table in catalogues(published).items():
         write_table(table, f"{out_dir}/{name}")
     write_table(feed.stations, f"{out_dir}/stations")
@@ -180,6 +183,13 @@ def legs_with_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_build(feed, out)
 
 
+def published_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare and publish the tables once, then answer the opening views from them."""
+    out = new_run_dir(spark, "published")
+    run_build(Feed(spark, data_dir), out)
+    return dashboard(Published(spark, out))
+
+
 # ---------------------------------------------------------------- catalogues
 
 def catalogues(legs: DataFrame) -> dict:
@@ -301,6 +311,19 @@ def map_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.map_value_range(arrival_delay_map(spark, data_dir))
 
 
+def delay_map_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last week's delays of every kind as points and lines for a web map."""
+    f = Feed(spark, data_dir)
+    bounds = _latest(f, "week")
+    return complete_delay_map(f.during(*bounds).named_legs, f.stations, *bounds)
+
+
+def delay_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origins, intermediate stops and sections by the minutes that trains lose there."""
+    places = rank_delay_sources(Feed(spark, data_dir).named_legs)
+    return places.select("kind", "from_station", "to_station", "n", "lost_minutes", "share", "rank")
+
+
 def unlocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feed(spark, data_dir)
     return an.unlocated_stations(f.named_legs, f.stations)
@@ -390,11 +413,13 @@ def weather_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.weather_pairs(f.named_legs, f.weather, "mean", "prcp")
 
 
-# ---------------------------------------------------------------- reports
+def delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How arrival delay depends on class, weekday, date and weather; stopping trains are the base."""
+    f = Feed(spark, data_dir)
+    return an.delay_regression(f.legs, f.weather, base_class="Személyvonat")
 
-# An empty range, for inputs without arrivals.
-NO_DAYS = (dt.date(1, 1, 2), dt.date(1, 1, 1))
 
+# ---------------------------------------------------------------- reports
 
 def latest_arrival_date(feed: Feed) -> dt.date | None:
     """The latest service date with an arrival.
@@ -415,8 +440,7 @@ def latest_arrival_date(feed: Feed) -> dt.date | None:
 
 def _latest(feed: Feed, period: str) -> tuple[dt.date, dt.date]:
     """Bounds of the latest day, week or month of arrivals."""
-    latest = latest_arrival_date(feed)
-    return NO_DAYS if latest is None else latest_period(latest, period)
+    return latest_period(latest_arrival_date(feed), period)
 
 
 def latest_period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ Structured Streaming's file source and each micro-batch is applied with
    set depends on every day), are re-derived into legs, per-day name counts
    and daily figures, each rewritten by day;
 4. the train labels, which depend on all history, are recomputed from the
-   per-day name counts, a table of days times trains, never from the legs.
+   per-day name counts, a table of days times trains, never from the legs; the
+   choice lists come from the labels and the stations of each day.
 
 A small per-day manifest records the delivery in force; stored rows carry the
 delivery they came from and are read through the manifest, so a day whose new
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railstats.operators import clean, enrich, legs as legs_ops, stats
+from railstats.operators.ordering import locale_rank
 from railstats.rules import DEFAULT_RULES, FeedRules
 from railstats.session import materialize
 from railstats.sources.tables import RAW_STOP_COLUMNS, current_stops, write_by_day
@@ -69,6 +71,7 @@ LEGS_DDL = ("service_date date, run_id bigint, leg_seq int, leg_type string, tit
             "cum_delay int, train_number int, train_name string, delivered_at timestamp_ntz")
 COUNTS_DDL = ("service_date date, delivered_at timestamp_ntz, train_number int, "
               "train_name string, n_legs bigint")
+STATIONS_DDL = "service_date date, delivered_at timestamp_ntz, from_station string, to_station string"
 FIGURES_DDL = ("service_date date, delivered_at timestamp_ntz, n bigint, gt5 double, "
                "gt5_count bigint, gt20 double, gt20_count bigint, mean double")
 
@@ -107,6 +110,14 @@ class StorePaths:
     def figures(self):
         return f"{self.root}/daily_figures"
 
+    @property
+    def stations(self):
+        return f"{self.root}/stations_by_day"
+
+    @property
+    def catalogues(self):
+        return f"{self.root}/catalogues"
+
     @property
     def checkpoint(self):
         return f"{self.root}/_stream_checkpoint"
@@ -142,8 +153,9 @@ class DeliveryRefresher:
     """Applies micro-batches of deliveries to a store.
 
     ``maintain`` picks what is kept current besides the stops: ``"legs"``
-    (legs, name counts and labels) and ``"figures"`` (daily punctuality
-    figures, which need the legs).
+    (legs, name counts and labels), ``"catalogues"`` (the choice lists of trains,
+    classes and stations) and ``"figures"`` (daily punctuality figures).  The
+    last two need the legs.
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: DataFrame | None = None,
@@ -155,7 +167,7 @@ class DeliveryRefresher:
         self.aliases = aliases
         self.rules = rules
         self.maintain = set(maintain)
-        if "figures" in self.maintain:
+        if self.maintain:
             self.maintain.add("legs")
 
     # -- step 1 and 2: the stop store
@@ -250,6 +262,24 @@ class DeliveryRefresher:
             figures = stats.wide_stats(legs_ops.arrivals(named), "cum_delay",
                                        ["service_date", "delivered_at"], FIGURE_METRICS)
             write_by_day(figures, self.paths.figures)
+        if "catalogues" in self.maintain:
+            pairs = named.select("service_date", "delivered_at", "from_station", "to_station").distinct()
+            write_by_day(pairs, self.paths.stations)
+            write_version(self._choice_lists(), self.paths.catalogues, version)
+
+    def _choice_lists(self) -> DataFrame:
+        trains = latest_version(self.spark, self.paths.labels)
+        pairs = _in_force(self.spark, self.paths, self.paths.stations, STATIONS_DDL)
+        arriving = pairs.select(F.col("to_station").alias("name"))
+        ranked = {"class": trains.filter(F.col("train_class").isNotNull()).select(F.col("train_class").alias("name")),
+                  "arrival_station": arriving,
+                  "station": arriving.union(pairs.select("from_station"))}
+        lists = trains.select(F.lit("train").alias("catalogue"), F.col("train_label").alias("name"),
+                              "train_number", F.lit(None).cast("int").alias("hu_rank"))
+        for catalogue, names in ranked.items():
+            lists = lists.union(locale_rank(names, "name").select(
+                F.lit(catalogue), "name", F.lit(None).cast("int"), "hu_rank"))
+        return lists
 
     def _prepare(self, stops: DataFrame) -> DataFrame:
         """Steps 1 to 5 of cleaning, with the foreign set taken from all stored days."""
@@ -272,6 +302,10 @@ class DeliveryRefresher:
         labels = latest_version(self.spark, self.paths.labels)
         return enrich.attach_labels(named, labels)
 
+    def catalogues(self) -> DataFrame:
+        """``(catalogue, name, train_number, hu_rank)`` of the maintained choice lists."""
+        return latest_version(self.spark, self.paths.catalogues)
+
     def figures(self) -> DataFrame:
         return _in_force(self.spark, self.paths, self.paths.figures, FIGURES_DDL).drop("delivered_at")
 
