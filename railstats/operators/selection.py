@@ -14,7 +14,7 @@ from railstats.operators.legs import ARRIVAL_TYPES
 LATEST_PERIODS = {"day": 0, "week": 7, "month": 30}
 
 # An empty range, for inputs without arrivals.
-NO_DAYS = (dt.date(1, 1, 2), dt.date(1, 1, 1))
+NO_DAYS = (dt.date(1970, 1, 2), dt.date(1970, 1, 1))
 
 # The four delay kinds: legs, measure and where the delay is located.
 DELAY_KINDS = {

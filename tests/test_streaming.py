@@ -7,7 +7,7 @@ import tempfile
 from fixtures import RAW_DDL
 
 from railstats.plans.feed import BUILD_COLUMNS, Feed
-from railstats.plans.jobs import daily_figures
+from railstats.plans.jobs import catalogues, daily_figures
 from railstats.sources.tables import RAW_STOP_COLUMNS, current_stops
 from railstats.streaming.refresh import DeliveryRefresher, stored_current_stops
 
@@ -42,7 +42,8 @@ def test_refresh_equals_batch_rebuild(spark):
     root = tempfile.mkdtemp(prefix="refresh-")
     overrides = spark.createDataFrame([], "service_date date, title string")
     aliases = spark.createDataFrame([], "bad_name string, good_name string")
-    refresher = DeliveryRefresher(spark, os.path.join(root, "store"), overrides, aliases)
+    refresher = DeliveryRefresher(spark, os.path.join(root, "store"), overrides, aliases,
+                                  maintain=("figures", "catalogues"))
     for epoch, b in enumerate(batches):
         refresher.apply(b, epoch)
     refresher.apply(batches[-1], len(batches) - 1)  # a replayed batch changes nothing
@@ -60,6 +61,15 @@ def test_refresh_equals_batch_rebuild(spark):
     assert sorted(got.collect()) == sorted(expected.collect())
     assert got.filter(f"service_date = '{RULE_DAY}' and (from_station = 'F' or to_station = 'F')").count() == 0
 
+    lists = {name: table.collect() for name, table in catalogues(feed.legs).items()}
+    kept = refresher.catalogues().collect()
+    assert len(kept) == sum(map(len, lists.values()))
+    assert {(r["train_number"], r["name"]) for r in kept if r["catalogue"] == "train"} == {
+        tuple(r) for r in lists["train_catalogue"]}
+    for name in ("class", "arrival_station", "station"):
+        assert {(r["name"], r["hu_rank"]) for r in kept if r["catalogue"] == name} == {
+            tuple(r) for r in lists[f"{name}_catalogue"]}
+
     figures = sorted(refresher.figures().select("service_date", "n", "gt5", "mean").collect())
     batch = sorted(daily_figures(feed.named_legs).select("service_date", "n", "gt5", "mean").collect())
     assert figures == batch
