@@ -1,7 +1,8 @@
 """Removal of runs of lines that repeat earlier text.
 
 Fingerprints come from winnowing: grams of a few consecutive lines are hashed,
-and the least hash of every small window of grams is kept with its position.
+and the least hash of every small window of grams is kept with its position.  A long
+line is a fingerprint by itself, so it needs no repeated neighbour.
 Each fingerprint is matched with its first occurrence in the corpus, the match
 is extended over equal lines both ways, and the later run goes.
 """
@@ -23,33 +24,39 @@ _IN_LINE[0x0A] = False
 _AS_IS = np.arange(256, dtype=np.uint8)
 _RUNS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 _SPACE_BYTES = b" \t\x0b\x0c\r"
+#: Bytes besides spaces that make a line long, about 20 English words; scripts without spaces count alike.
+LONG_LINE = 100
 
 
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of the lines of each text, without those that are blank."""
+    """The hashes of the lines of each text, without those that are blank, and the places of the long ones."""
     for batch in batches:
         data, offsets = utf8(batch["text"])
         spaces = np.isin(data, np.frombuffer(_SPACE_BYTES, np.uint8))
-        parts = []
+        parts, long = [], []
         for a, b in steps(offsets):
             at = offsets[a: b + 1]
             piece, blank = data[at[0]: at[-1]], spaces[at[0]: at[-1]]
             # a run of non-break bytes is a line; one of only spaces is blank
             lines, bounds = word_hashes(piece, at - at[0], _IN_LINE, _AS_IS)
-            full = _has_word(piece, blank, at - at[0])
-            parts += [lines[x:y][full[x:y]] for x, y in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch["id"], list_column([p.view(np.int64) for p in parts], pa.int64())], ["id", "lines"])
+            sizes = _sizes(piece, blank, at - at[0])
+            for x, y in zip(bounds[:-1], bounds[1:]):
+                full = sizes[x:y] > 0
+                parts.append(lines[x:y][full].view(np.int64))
+                long.append(np.flatnonzero(sizes[x:y][full] >= LONG_LINE))
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], list_column(parts, pa.int64()), list_column(long, pa.int64())], ["id", "lines", "long"])
 
 
-def _has_word(data: np.ndarray, blank: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each line that ``word_hashes`` finds, whether it holds more than spaces."""
+def _sizes(data: np.ndarray, blank: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each line that ``word_hashes`` finds, its bytes besides spaces."""
     inside = _IN_LINE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
-    return np.add.reduceat((inside & ~blank).astype(np.int64), starts) > 0 if len(starts) else np.empty(0, bool)
+    return np.add.reduceat((inside & ~blank).astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
 
 
 def fingerprints(lines: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +75,11 @@ def fingerprints(lines: np.ndarray, gram: int, window: int) -> tuple[np.ndarray,
 def _marks(gram: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprints(np.array(x, np.int64), gram, window) for x in batch["lines"].to_pylist()]
+            found = []
+            for lines, long in zip(batch["lines"].to_pylist(), batch["long"].to_pylist()):
+                lines, long = np.array(lines, np.int64), np.array(long, np.int64)
+                marks, at = fingerprints(lines, gram, window)
+                found.append((np.concatenate([marks, lines[long]]), np.concatenate([at, long])))
             row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             if len(row):
                 yield pa.RecordBatch.from_arrays(
@@ -124,7 +135,7 @@ def remove_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str =
 
     Blank lines do not count and always stay.  A run goes when ``gram`` or more
     of its consecutive lines also start earlier, in a document of smaller id or
-    further up in the same one.  Of each run of ``gram + window - 1`` lines with
+    further up in the same one; a line of ``LONG_LINE`` bytes or more also goes alone.  Of each run of ``gram + window - 1`` lines with
     an earlier occurrence, a fingerprint is sure to be found.  The match is with
     the first occurrence of that fingerprint, so the first copy of everything
     stays in the corpus.  Rows with a null text keep it.  Ids must be distinct;
@@ -132,7 +143,7 @@ def remove_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str =
     """
     kind = documents.schema[id].dataType.simpleString()
     rows = documents.select(documents[id].alias("id"), documents[text].alias("text"))
-    lines = materialize(rows.where("id is not null").mapInArrow(_line_hashes, f"id {kind}, lines array<long>"))
+    lines = materialize(rows.where("id is not null").mapInArrow(_line_hashes, f"id {kind}, lines array<long>, long array<long>"))
     marks = materialize(lines.mapInArrow(_marks(gram, window), f"id {kind}, mark long, at long"))
     sources = marks.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("source"), F.count("*").alias("n")).where("n > 1")
     matches = marks.join(sources, "mark").where(F.struct("id", "at") > F.col("source")).groupBy(

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from corpus import frame, rows
+from corpus import frame, rows, sentence
 
 from railstats.llm.components import connected_components
 from railstats.llm.line_dedup import remove_repeated_lines
@@ -98,6 +98,13 @@ def test_lines_repeated_in_runs_go_and_first_copies_stay(spark):
     assert {line for t in texts.values() for line in (t or "").split("\n")} <= left | {""}
 
 
+def test_a_long_line_goes_without_a_repeated_neighbour(spark):
+    line, short = sentence(70, 60), "a short line"
+    texts = [f"first\n{line}\n{short}", line, f"other\n{line}\n\nend", short, "漢字" * 40, "漢字" * 40]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate([texts[0], "", "other\n\nend", short, texts[4], ""]))
+
+
 def test_paragraphs_that_nearly_repeat_go_after_the_first(spark):
     found = {r["doc_id"]: r for r in repeated_paragraphs(frame(spark)).collect()}
     assert len(found) == len(rows())
