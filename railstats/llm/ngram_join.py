@@ -66,14 +66,17 @@ def _early_enough(size: int, early: int, percent: int) -> bool:
 
 
 def _tokens(size: int, percent: int):
-    """The shingles that can lie in a prefix; copies within a batch are sent once."""
+    """The shingles that can lie in a prefix; copies within a batch are sent once.
+
+    Sets so small that even one more shingle makes another set differ too much are left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sent: set[int] = set()
             parts, names = [], []
             for s in text_shingles(batch["text"], size):
                 name = set_id(s)
-                if name is None or name in sent or not missing(len(s), percent):
+                if name is None or name in sent or not missing(len(s) + 1, percent):
                     continue
                 sent.add(name)
                 early = int(np.searchsorted(s, EARLY))

@@ -38,6 +38,19 @@ def test_similarity_join_equals_all_pairs(spark, size, percent):
     assert found == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("size, percent, words", [(4, 85, 9), (5, 80, 8)])
+@pytest.mark.parametrize("extended", [1, 30])
+def test_a_short_text_links_with_its_extensions(spark, size, percent, words, extended):
+    """The shingles of the short text are rare with one extension and frequent with thirty."""
+    texts = []
+    for group in range(20):
+        short = " ".join(f"g{group}w{n}" for n in range(words))
+        texts += [short, *(f"{short} more{n}" for n in range(extended))]
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                              shingle_words=size, percent=percent).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % (extended + 1) for i in range(len(texts))}
+
+
 def test_large_family_keeps_every_link(spark):
     """Sets around a common core, dealt over several blocks, link as all pairs do."""
     pick = np.random.default_rng(3)
