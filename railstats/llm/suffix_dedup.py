@@ -54,18 +54,19 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
-    """(text, mark, context, first, last) of the anchors of texts that lie end to end, and ``least``.
+    """(text, mark, context, halves, first, last) of the anchors of texts that lie end to end, and ``least``.
 
     ``mark`` is a hash of the gram at ``place``.  Strings of ``length`` bytes that
     hold the whole gram start between ``first`` and ``last``; ``context`` is a
-    hash of all bytes that they cover.  Its last two bytes stand for the half on the
-    left and the half on the right; equal strings agree in one of them.  ``least`` has
-    the mark of the string at each place.
+    hash of all bytes that they cover, kept at 64 bits since it alone tells that they
+    repeat.  The two bytes of ``halves`` stand for the half on the left and the half on
+    the right; equal strings agree in one of them.  ``least`` has the mark of the string
+    at each place.
     """
     gram = length // 2
     width = length - gram + 1
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 6
+        return (np.empty(0, np.int64),) * 7
     hashed = ByteHashes(data)
     at = np.arange(len(data) - gram + 1)
     ends = np.repeat(offsets[1:], np.diff(offsets))
@@ -84,8 +85,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
     left = hashed(np.maximum(place - half, offsets[text]), place)
     right = hashed(place + gram, np.minimum(place + length - half + 1, offsets[text + 1]))
     byte = np.uint64(255)
-    context = context >> 32 << 16 | (left & byte) << 8 | right & byte
-    return text, grams[place].view(np.int64), context.view(np.int64), first, last, least.view(np.int64)
+    halves = ((left & byte) << 8 | right & byte).astype(np.int32)
+    return text, grams[place].view(np.int64), context.view(np.int64), halves, first, last, least.view(np.int64)
 
 
 def _anchored(length: int):
@@ -94,10 +95,10 @@ def _anchored(length: int):
             data, offsets = utf8(batch["text"])
             for a, b in steps(offsets):
                 at = offsets[a: b + 1]
-                text, mark, context, *_ = anchors(data[at[0]: at[-1]], at - at[0], length)
+                text, mark, context, halves, *_ = anchors(data[at[0]: at[-1]], at - at[0], length)
                 if len(text):
                     yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(text + a)), pa.array(mark),
-                                                      pa.array(context)], ["id", "mark", "context"])
+                                                      pa.array(context), pa.array(halves)], ["id", "mark", "context", "halves"])
     return run
 
 
@@ -109,9 +110,9 @@ def _chosen(batch: pa.RecordBatch, length: int):
         piece = data[offsets[row]: offsets[row + 1]]
         known = opened = np.empty(0, np.int64)
         if found:
-            _, mark, context, first, last, least = anchors(piece, np.array([0, len(piece)]), length)
+            _, mark, context, _, first, last, least = anchors(piece, np.array([0, len(piece)]), length)
             told = np.sort(np.array(found, np.int64))
-            keys = (mark ^ (context << 16)) & ~1
+            keys = (mark ^ context) & ~1
             at = np.minimum(np.searchsorted(told, keys), len(told) - 1)
             state = np.where(told[at] & ~1 == keys, told[at] & 1, -1)
             bounds = np.stack([first, last], 1)
@@ -278,14 +279,14 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50, id: str = "d
     """
     kind = documents.schema[id].dataType.simpleString()
     rows = documents.select(documents[id].alias("id"), documents[text].alias("text"))
-    marks = rows.where("id is not null").mapInArrow(_anchored(length), f"id {kind}, mark long, context long")
+    marks = rows.where("id is not null").mapInArrow(_anchored(length), f"id {kind}, mark long, context long, halves int")
     # the first document of a context stands for all others that have it
     differs = "min(context) over (partition by mark, {0}) != max(context) over (partition by mark, {0})"
     shared = marks.repartition("mark").selectExpr(
         "id", "mark", "context", "min(id) over (partition by mark, context) first",
-        f"{differs.format('context & 65280')} or {differs.format('context & 255')} differs").where("first < id or differs")
+        f"{differs.format('halves & 65280')} or {differs.format('halves & 255')} differs").where("first < id or differs")
     # one number names a mark with its context; its last bit tells an open one
-    key = F.expr("(mark ^ shiftleft(context, 16)) & ~1L | bigint(first = id)")
+    key = F.expr("(mark ^ context) & ~1L | bigint(first = id)")
     shared = materialize(shared.groupBy("id").agg(F.collect_set(key).alias("shared")))
     buckets = max(64, 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # both uses of this join have the same plan, so the texts are shuffled once

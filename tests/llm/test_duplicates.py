@@ -12,7 +12,7 @@ from railstats.llm.line_dedup import remove_repeated_lines
 from railstats.llm.ngram_join import similar_documents
 from railstats.llm.paragraph_dedup import repeated_paragraphs
 from railstats.llm.similar_sets import linked_families
-from railstats.llm.suffix_dedup import decoded, front_coded, merged, remove_repeated_strings
+from railstats.llm.suffix_dedup import anchors, decoded, front_coded, merged, remove_repeated_strings
 
 
 def shingles(text, size):
@@ -88,6 +88,20 @@ def test_repeated_strings_equal_a_set_of_all_windows(spark):
     assert found == expected
 
 
+def test_many_surroundings_of_one_passage_keep_their_own_names():
+    """The texts differ only at their ends, far enough from the anchors that their near halves agree."""
+    passage = sentence(5, 20)[:60].encode()
+    texts = 300_000
+    data = np.frombuffer(b"".join(passage + b"%08d" % n for n in range(texts)), np.uint8)
+    seen, names = set(), set()
+    for a in range(0, texts, 20_000):
+        piece = data[a * 68: (a + 20_000) * 68]
+        _, mark, context, _, first, last, _ = anchors(piece, np.arange(20_001) * 68, 50)
+        seen.update((m, piece[x: y + 50].tobytes()) for m, x, y in zip(mark.tolist(), first, last))
+        names.update(zip(mark.tolist(), context.tolist()))
+    assert len(seen) > texts and len(names) == len(seen)
+
+
 def test_loser_tree_merges_front_coded_runs_in_order():
     pick = np.random.default_rng(1)
     runs = []
