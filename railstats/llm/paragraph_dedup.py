@@ -3,6 +3,10 @@
 A paragraph is a line of enough words, taken as a set of five-word shingles.
 Paragraphs that agree in one band of their MinHash signature are compared by
 their exact Jaccard similarity.  Of each connected group only the first stays.
+
+A passage can also repeat inside a longer line, or run over short ones.  So the
+words of a text, whatever its lines, are winnowed as well: word grams as long as
+the shortest paragraph, of which every few in a row give one to be compared.
 """
 
 from __future__ import annotations
@@ -13,9 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from railstats.llm.arrow_text import list_column, mix, multipliers, set_id, shingle_sets, steps, utf8, word_hashes
 from railstats.llm.components import connected_components
+from railstats.llm.line_dedup import fingerprints
 from railstats.llm.similar_sets import linked_families
 from railstats.session import materialize
 
@@ -94,15 +100,69 @@ def _elements(size: int, min_words: int):
     return run
 
 
+def _grams(min_words: int):
+    """The winnowed grams of each text's words, with the number of their first word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch["text"])
+            for a, b in steps(offsets):
+                at = offsets[a: b + 1]
+                words, bounds = word_hashes(data[at[0]: at[-1]], at - at[0])
+                found = [fingerprints(words[x:y], min_words, min_words) for x, y in zip(bounds[:-1], bounds[1:])]
+                text = np.repeat(np.arange(a, b), [len(marks) for marks, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].take(pa.array(text)), pa.array(np.concatenate([marks for marks, _ in found])),
+                     pa.array(np.concatenate([start for _, start in found]))], ["id", "mark", "start"])
+    return run
+
+
+def _spans(min_words: int, kind: pa.DataType):
+    """Grams that overlap or touch and have the same source, as one span."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for hits in batch["hits"].to_pylist():
+                spans = []
+                for hit in hits:
+                    if spans and spans[-1]["source"] == hit["source"] and hit["start"] <= spans[-1]["end"]:
+                        spans[-1]["end"] = hit["start"] + min_words
+                    else:
+                        spans.append({"start": hit["start"], "end": hit["start"] + min_words, "source": hit["source"]})
+                out.append(spans)
+            span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source", kind)])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.list_(span))], ["id", "passages"])
+    return run
+
+
+def shared_passages(rows: DataFrame, min_words: int) -> DataFrame:
+    """``(id, passages)`` of the texts that share words in a row with a document of smaller id.
+
+    A passage is ``(start, end, source)``: word numbers from 0, the end excluded,
+    and the first document that has it.  Of every ``2 * min_words - 1`` shared
+    words in a row, at least ``min_words`` are found.
+    """
+    field = rows.schema["id"]
+    kind = field.dataType.simpleString()
+    marks = materialize(rows.mapInArrow(_grams(min_words), f"id {kind}, mark long, start long"))
+    # within a struct, a null id comes first
+    key = F.struct("id")
+    firsts = marks.groupBy("mark").agg(F.min(key).alias("first"), F.max(key).alias("last")).where("first != last")
+    hits = marks.join(firsts, "mark").where(~F.col("id").eqNullSafe(F.col("first.id")))
+    listed = hits.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", F.col("first.id").alias("source")))).alias("hits"))
+    return listed.mapInArrow(_spans(min_words, to_arrow_type(field.dataType)),
+                             f"id {kind}, passages array<struct<start:long,end:long,source:{kind}>>")
+
+
 def repeated_paragraphs(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                         percent: int = 80, min_words: int = 20) -> DataFrame:
-    """``(id, n_paragraphs, n_removed, removed, sources)`` of each document.
+    """``(id, n_paragraphs, n_removed, removed, sources, passages)`` of each document.
 
     ``removed`` lists the lines, from 0, that nearly repeat a paragraph which stays
     elsewhere, and ``sources`` the ids of the documents that keep one.  Groups
     are connected by ``100 * intersection >= percent * union``; of each, the
     paragraph of the least id and line stays.  Lines of under ``min_words`` words
-    never go.  Equal paragraphs are one set from the start, so their number costs
+    never go.  ``passages`` lists what earlier documents have word for word, also
+    within a line that stays; see ``shared_passages``.  Equal paragraphs are one set from the start, so their number costs
     no comparisons.  Null and empty texts have no paragraphs.  Rows that share an
     id count as one document; a null id comes first and is reported as its own.
     """
@@ -129,6 +189,8 @@ def repeated_paragraphs(documents: DataFrame, id: str = "doc_id", text: str = "t
     counts = places.groupBy(F.col("id").alias("in")).agg(F.count("*").alias("n_paragraphs"))
     result = rows.select("id").distinct().join(counts, F.col("id").eqNullSafe(F.col("in")), "left").join(
         removed, F.col("id").eqNullSafe(F.col("of")), "left")
-    none = lambda name: F.coalesce(name, F.array().cast(removed.schema[name].dataType)).alias(name)
+    passages = shared_passages(rows, min_words).withColumnRenamed("id", "by")
+    result = result.join(passages, F.col("id").eqNullSafe(F.col("by")), "left")
+    none = lambda name: F.coalesce(name, F.array().cast(result.schema[name].dataType)).alias(name)
     return result.select(F.col("id").alias(id), F.coalesce("n_paragraphs", F.lit(0)).alias("n_paragraphs"),
-                         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"), none("removed"), none("sources"))
+                         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"), none("removed"), none("sources"), none("passages"))

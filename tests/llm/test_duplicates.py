@@ -139,6 +139,21 @@ def test_paragraphs_that_nearly_repeat_go_after_the_first(spark):
     assert found[8]["removed"] == [1, 2, 3, 4] and found[11]["removed"] == [0] and found[0]["n_paragraphs"] == 0
 
 
+def test_a_passage_is_found_within_longer_and_over_shorter_lines(spark):
+    """Any 39 shared words in a row hold a gram of 20 that is compared."""
+    unique = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = unique("s", 50)
+    wrapped = "\n".join(" ".join(shared.split()[i:i + 10]) for i in range(0, 50, 10))
+    texts = [f"{unique('a', 80)} {shared} {unique('b', 70)}", f"{unique('c', 90)} {shared} {unique('d', 60)}",
+             f"{unique('e', 5)}\n{wrapped}\n{unique('f', 7)}", unique("g", 200), None]
+    found = {r["doc_id"]: r for r in repeated_paragraphs(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for id, start in ((1, 90), (2, 5)):
+        spans = found[id]["passages"]
+        assert spans and all(start <= s["start"] <= s["end"] - 20 <= start + 30 and s["source"] == 0 for s in spans)
+    assert [found[id]["passages"] for id in (0, 3, 4)] == [[], [], []]
+
+
 @pytest.mark.parametrize("operator", [similar_documents, remove_repeated_strings, remove_repeated_lines, repeated_paragraphs])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(frame(spark, [])).collect() == []
