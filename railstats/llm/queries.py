@@ -12,6 +12,7 @@ from railstats.llm.line_dedup import remove_repeated_lines
 from railstats.llm.ngram_join import similar_documents
 from railstats.llm.packing import pack
 from railstats.llm.paragraph_dedup import repeated_paragraphs
+from railstats.llm.prefix_trie import Trie, ends_digest
 from railstats.llm.quality_classifier import score_quality
 from railstats.llm.quality_rules import judge
 from railstats.llm.secrets import find_secrets
@@ -99,3 +100,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def trie_nodes(trie: Trie) -> DataFrame:
+    """The nodes of a conversation trie with a hash of the conversations that end at each."""
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return trie.nodes.join(ends_digest(trie.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", nobody).alias("ends_sha256"))
