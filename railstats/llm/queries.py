@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railstats.llm.class_lm import score_texts
 from railstats.llm.decontamination import contamination
 from railstats.llm.line_dedup import remove_repeated_lines
 from railstats.llm.ngram_join import similar_documents
@@ -108,3 +109,11 @@ def trie_nodes(trie: Trie) -> DataFrame:
     return trie.nodes.join(ends_digest(trie.ends), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("sha256", nobody).alias("ends_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each text is to a model that learned from six in seven of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
