@@ -18,6 +18,7 @@ from railstats.llm.quality_classifier import score_quality
 from railstats.llm.quality_rules import judge
 from railstats.llm.secrets import find_secrets
 from railstats.llm.suffix_dedup import remove_repeated_strings
+from railstats.llm.token_alignment import align_tokens
 from railstats.llm.warc import archive_pages, page_records
 from railstats.session import new_run_dir
 from railstats.sources.tables import read_table
@@ -117,3 +118,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = score_texts(documents, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each text, and how usual its matches are in the corpus."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    # a group has one link, that of its last tokens
+    return aligned.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), F.col("n_links").alias("n_groups"),
+                          "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
