@@ -40,37 +40,41 @@ def _band_conditions(x: Column):
     return conds
 
 
-def metric_aggregates(value: str, metrics=METRICS) -> dict:
+def metric_aggregates(value: str, metrics=METRICS, weight: str | None = None) -> dict:
     """Named aggregate expressions for the requested metrics of ``value``.
 
+    With ``weight``, each row stands for so many equal observations.
+
     Names: ``n``; ``band_<i>_count``; ``gt5_count``/``gt20_count``; ``mean``,
     ``median``, ``p75``..``p99`` and ``max``.
     """
     x = F.col(value)
     x0 = F.greatest(x, F.lit(0))
-    out = {"n": F.count(x)}
+    each = F.lit(1) if weight is None else F.col(weight)
+    count_if = F.count_if if weight is None else lambda cond: F.sum(F.when(cond, each).otherwise(0))
+    out = {"n": F.count(x) if weight is None else F.sum(each)}
     if "bands" in metrics:
         for i, cond in enumerate(_band_conditions(x)):
-            out[f"band_{i}_count"] = F.count_if(cond)
+            out[f"band_{i}_count"] = count_if(cond)
     for name, t in SHARE_THRESHOLDS.items():
         if name in metrics:
-            out[f"{name}_count"] = F.count_if(x > t)
+            out[f"{name}_count"] = count_if(x > t)
     if "mean" in metrics:
-        out["mean"] = F.avg(x0)
+        out["mean"] = F.avg(x0) if weight is None else F.sum(x0 * each) / F.sum(each)
     if "median" in metrics:
-        out["median"] = F.median(x0)
+        out["median"] = F.percentile(x0, 0.5, each)
     wanted = [p for p in PERCENTILES if p in metrics]
     if wanted:
-        out["_pct"] = F.percentile(x, F.array(*[F.lit(PERCENTILES[p]) for p in wanted]))
+        out["_pct"] = F.percentile(x, F.array(*[F.lit(PERCENTILES[p]) for p in wanted]), each)
     if "max" in metrics:
         out["max"] = F.max(x0).cast("double")
     return out
 
 
-def grouped_metrics(df: DataFrame, value: str, by, metrics=METRICS) -> DataFrame:
+def grouped_metrics(df: DataFrame, value: str, by, metrics=METRICS, weight: str | None = None) -> DataFrame:
     """One row per group with the raw aggregate columns of ``metric_aggregates``."""
     by = list(by)
-    aggs = metric_aggregates(value, metrics)
+    aggs = metric_aggregates(value, metrics, weight)
     observed = df.filter(F.col(value).isNotNull())
     grouped = observed.groupBy(*by) if by else observed
     out = grouped.agg(*[e.alias(k) for k, e in aggs.items()]).filter(F.col("n") > 0)
@@ -84,7 +88,7 @@ def _share(count: str) -> Column:
     return F.lit(100.0) * F.col(count) / F.col("n")
 
 
-def delay_stats(df: DataFrame, value: str, by, metrics=METRICS) -> DataFrame:
+def delay_stats(df: DataFrame, value: str, by, metrics=METRICS, weight: str | None = None) -> DataFrame:
     """Statistics in long form: group keys, ``stat``, ``value``, ``count``.
 
     Stats follow the fixed order n, nine bands, gt5, gt20, mean, median, p75,
@@ -92,7 +96,7 @@ def delay_stats(df: DataFrame, value: str, by, metrics=METRICS) -> DataFrame:
     thresholds only.
     """
     by = list(by)
-    wide = grouped_metrics(df, value, by, metrics)
+    wide = grouped_metrics(df, value, by, metrics, weight)
     null_count = F.lit(None).cast("bigint")
     entries = [F.struct(F.lit("n").alias("stat"), F.col("n").cast("double").alias("value"),
                         null_count.alias("count"))]
@@ -114,14 +118,14 @@ def delay_stats(df: DataFrame, value: str, by, metrics=METRICS) -> DataFrame:
     return wide.select(*by, F.inline(F.array(*entries)))
 
 
-def wide_stats(df: DataFrame, value: str, by, metrics=METRICS) -> DataFrame:
+def wide_stats(df: DataFrame, value: str, by, metrics=METRICS, weight: str | None = None) -> DataFrame:
     """Statistics in wide form, one column per statistic.
 
     ``n``; band shares ``b_0``..``b_61``; ``gt5``, ``gt5_count``, ``gt20``,
     ``gt20_count``; then mean, median, p75, p90, p99, max, in that order.
     """
     by = list(by)
-    wide = grouped_metrics(df, value, by, metrics)
+    wide = grouped_metrics(df, value, by, metrics, weight)
     cols = [*[F.col(b) for b in by], F.col("n").cast("bigint").alias("n")]
     if "bands" in metrics:
         cols += [_share(f"band_{i}_count").alias(name) for i, name in enumerate(BAND_COLUMNS)]

@@ -1,4 +1,4 @@
-"""Keeping stored stops, legs and daily figures current as deliveries stream in.
+"""Keeping stored stops, legs and delay counts current as deliveries stream in.
 
 A delivery is one day's stop rows written at one time (``service_date``,
 ``delivered_at``), arriving as one file in a folder.  The stream is read with
@@ -7,38 +7,34 @@ Structured Streaming's file source and each micro-batch is applied with
 
 1. for every day in the batch only its latest delivery counts, and only if it
    is not older than the delivery already stored for that day;
-2. those days are rewritten in the stop store with dynamic partition
-   overwrite, so a later delivery replaces the whole day;
-3. the changed days, plus the days of the foreign-station rule (whose station
-   set depends on every day), are re-derived into legs, per-day name counts
-   and daily figures, each rewritten by day;
-4. the train labels, which depend on all history, are recomputed from the
-   per-day name counts, a table of days times trains, never from the legs; the
-   choice lists come from the labels and the stations of each day.
-
-A small per-day manifest records the delivery in force; stored rows carry the
-delivery they came from and are read through the manifest, so a day whose new
-delivery yields no legs hides its old ones without deleting files.
-
-Every step rewrites whole days from stored inputs, so replaying a batch after
-a failure gives the same tables, and the streaming checkpoint makes a
-restarted query resume after the last committed batch.  The result does not
-depend on how deliveries are split into batches.
+2. the changed days, plus the days of the foreign-station rule if its station
+   set changed, are derived into legs and per-day name counts;
+3. the train labels, which depend on all history, are recomputed from the
+   per-day name counts, a table of days times trains, never from the legs;
+4. delays are counted for the changed days, and for earlier days of trains that
+   changed their class;
+5. all of it is published at once.
+
+The tables lie in a ``DayStore``: a reader sees the state before or after a batch,
+and the store does not grow with the number of batches.  A batch that stops halfway
+is applied again when the stream restarts, and one that was already published
+is skipped.  The result does not depend on how deliveries are split into batches.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railstats.operators import clean, enrich, legs as legs_ops, stats
+from railstats.operators import clean, enrich, legs as legs_ops
 from railstats.operators.ordering import locale_rank
+from railstats.plans.history import History, delay_counts
 from railstats.rules import DEFAULT_RULES, FeedRules
-from railstats.session import materialize
-from railstats.sources.tables import RAW_STOP_COLUMNS, current_stops, write_by_day
+from railstats.sources.tables import RAW_STOP_COLUMNS, current_stops
+from railstats.streaming.store import DayStore, State
 
 RAW_STREAM_SCHEMA = T.StructType([
     T.StructField("service_date", T.DateType()),
@@ -59,94 +55,21 @@ RAW_STREAM_SCHEMA = T.StructType([
 
 FIGURE_METRICS = ("n", "gt5", "gt20", "mean")
 
-# Schemas of the maintained by-day tables; a day can be written with no rows,
-# so they are read with these rather than inferred from files.
-STOPS_DDL = ("service_date date, run_id bigint, title string, source_pos bigint, stop_seq int, "
-             "km string, station string, sched_arr string, sched_dep string, act_arr string, "
-             "act_dep string, exp_arr string, exp_dep string, delivered_at timestamp_ntz")
-FOREIGN_DDL = "service_date date, delivered_at timestamp_ntz, station string"
-LEGS_DDL = ("service_date date, run_id bigint, leg_seq int, leg_type string, title string, "
-            "from_station string, to_station string, from_km double, to_km double, "
-            "sched_min int, act_min int, cum_sched_min int, cum_act_min int, delay int, "
-            "cum_delay int, train_number int, train_name string, delivered_at timestamp_ntz")
-COUNTS_DDL = ("service_date date, delivered_at timestamp_ntz, train_number int, "
-              "train_name string, n_legs bigint")
-STATIONS_DDL = "service_date date, delivered_at timestamp_ntz, from_station string, to_station string"
-FIGURES_DDL = ("service_date date, delivered_at timestamp_ntz, n bigint, gt5 double, "
-               "gt5_count bigint, gt20 double, gt20_count bigint, mean double")
-
-
-@dataclass
-class StorePaths:
-    """Folders of one maintained store."""
-
-    root: str
-
-    @property
-    def stops(self):
-        return f"{self.root}/stops"
-
-    @property
-    def manifest(self):
-        return f"{self.root}/manifest"
-
-    @property
-    def foreign(self):
-        return f"{self.root}/foreign_by_day"
-
-    @property
-    def legs(self):
-        return f"{self.root}/legs"
-
-    @property
-    def name_counts(self):
-        return f"{self.root}/name_counts"
-
-    @property
-    def labels(self):
-        return f"{self.root}/labels"
-
-    @property
-    def figures(self):
-        return f"{self.root}/daily_figures"
-
-    @property
-    def stations(self):
-        return f"{self.root}/stations_by_day"
-
-    @property
-    def catalogues(self):
-        return f"{self.root}/catalogues"
-
-    @property
-    def checkpoint(self):
-        return f"{self.root}/_stream_checkpoint"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table stored as ``<path>/version=<n>`` folders."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.filter(F.col("version") == newest).drop("version")
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write one version of a small table; a replayed batch rewrites its own version."""
-    df.write.mode("overwrite").parquet(f"{path}/version={version}")
-
-
-def _in_force(spark: SparkSession, paths: StorePaths, path: str, ddl: str) -> DataFrame:
-    """Rows of a by-day table that belong to the delivery in force of their day."""
-    manifest = F.broadcast(latest_version(spark, paths.manifest))
-    rows = spark.read.schema(ddl).parquet(path)
-    return rows.join(manifest, ["service_date", "delivered_at"], "left_semi")
+# Columns of the maintained tables besides the day.
+TABLES = {
+    "stops": ("run_id bigint, title string, source_pos bigint, stop_seq int, km string, station string, "
+              "sched_arr string, sched_dep string, act_arr string, act_dep string, exp_arr string, "
+              "exp_dep string, delivered_at timestamp_ntz"),
+    "foreign": "station string",
+    "legs": ("run_id bigint, leg_seq int, leg_type string, title string, from_station string, to_station string, "
+             "from_km double, to_km double, sched_min int, act_min int, cum_sched_min int, cum_act_min int, "
+             "delay int, cum_delay int, train_number int, train_name string"),
+    "name_counts": "train_number int, train_name string, n_legs bigint",
+    "stations": "from_station string, to_station string",
+    "delay_counts": "train_class string, station string, delay int, count bigint",
+    "labels": "train_number int, train_label string, train_class string, n_legs bigint",
+    "catalogues": "catalogue string, name string, train_number int, hu_rank int",
+}
 
 
 class DeliveryRefresher:
@@ -154,15 +77,16 @@ class DeliveryRefresher:
 
     ``maintain`` picks what is kept current besides the stops: ``"legs"``
     (legs, name counts and labels), ``"catalogues"`` (the choice lists of trains,
-    classes and stations) and ``"figures"`` (daily punctuality figures).  The
-    last two need the legs.
+    classes and stations) and ``"counts"`` (delay counts, which answer all history
+    views).  The last two need the legs.
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: DataFrame | None = None,
                  aliases: DataFrame | None = None, rules: FeedRules = DEFAULT_RULES,
-                 maintain=("legs", "figures")):
+                 maintain=("legs", "counts")):
         self.spark = spark
-        self.paths = StorePaths(root)
+        self.root = root
+        self.store = DayStore(spark, root, TABLES)
         self.overrides = overrides
         self.aliases = aliases
         self.rules = rules
@@ -170,106 +94,81 @@ class DeliveryRefresher:
         if self.maintain:
             self.maintain.add("legs")
 
-    # -- step 1 and 2: the stop store
-    def _newer_deliveries(self, batch: DataFrame):
-        """``[(service_date, delivered_at)]`` of batch deliveries not older than the store's."""
-        latest = batch.groupBy("service_date").agg(F.max("delivered_at").alias("delivered_at"))
-        if _exists(self.spark, self.paths.manifest):
-            stored = latest_version(self.spark, self.paths.manifest).select(
-                "service_date", F.col("delivered_at").alias("stored_at"))
-            latest = (latest.join(F.broadcast(stored), "service_date", "left")
-                      .filter(F.col("stored_at").isNull()
-                              | (F.col("delivered_at") >= F.col("stored_at")))
-                      .drop("stored_at"))
-        # One row per day of this batch: bounded by the batch, read on the driver
-        # so that the rewrite below does not read the folders it replaces.
-        return [(r["service_date"], r["delivered_at"]) for r in latest.collect()]
-
-    def _write_manifest(self, days, version: int):
-        """New manifest version: the previous one with this batch's days replaced."""
-        rows = self.spark.createDataFrame(days, "service_date date, delivered_at timestamp_ntz")
-        if _exists(self.spark, self.paths.manifest):
-            old = latest_version(self.spark, self.paths.manifest).filter(
-                ~F.col("service_date").isin(*[F.lit(d) for d, _ in days]))
-            # A replayed batch reads the version it rewrites: cut the lineage first.
-            rows = materialize(old.unionByName(rows))
-        write_version(rows, self.paths.manifest, version)
-
     def apply(self, batch: DataFrame, epoch_id: int = 0) -> None:
         """Apply one micro-batch of delivered stop rows.
 
-        ``epoch_id`` numbers the versions of the manifest and the labels; the
-        streaming query passes its batch id, which keeps growing across restarts.
+        ``epoch_id`` is the batch's number, which keeps growing across restarts of the
+        streaming query; a batch that is already part of the store changes nothing.
         """
-        days = self._newer_deliveries(batch)
+        before = self.store.state()
+        if epoch_id <= before.batch:
+            return
+        after = self.store.begin(before, epoch_id)
+        days = self._store_stops(batch, before, after)
         if not days:
             return
-        keys = self.spark.createDataFrame(days, "service_date date, delivered_at timestamp_ntz")
-        rows = batch.join(F.broadcast(keys), ["service_date", "delivered_at"], "left_semi")
-        # A delivery can arrive in several batches.  Each batch keeps its share in a
-        # folder of its own, so a replay replaces that share and no other.
-        write_by_day(rows.select(*RAW_STOP_COLUMNS), f"{self.paths.stops}/batch={epoch_id}")
-        before = self._foreign_stations()
-        self._write_manifest(days, epoch_id)
         if "legs" in self.maintain:
-            changed = {d for d, _ in days}
-            self._store_foreign(changed)
-            if before != self._foreign_stations():
-                changed |= set(self.rules.foreign_rule_dates)
-            self._rederive(sorted(changed), epoch_id)
-
-    # -- step 3 and 4: derived tables
-    def current(self) -> DataFrame:
-        """Stored stops of the deliveries in force."""
-        return _in_force(self.spark, self.paths, self.paths.stops, STOPS_DDL).drop("batch")
+            self._derive(days, before, after)
+        self.store.publish(after)
+
+    def _store_stops(self, batch: DataFrame, before: State, after: State) -> dict[dt.date, dt.datetime]:
+        """Store the batch's newer deliveries; returns the changed days with their delivery time."""
+        stored = {day: place.delivered_at for day, place in before.days("stops").items()}
+        # one row for each day of this batch
+        latest = batch.groupBy("service_date").agg(F.max("delivered_at").alias("at")).collect()
+        days = {r["service_date"]: r["at"] for r in latest
+                if r["service_date"] not in stored or r["at"] >= stored[r["service_date"]]}
+        if days:
+            keys = self.spark.createDataFrame(list(days.items()), "service_date date, delivered_at timestamp_ntz")
+            rows = batch.join(F.broadcast(keys), ["service_date", "delivered_at"], "left_semi").select(*RAW_STOP_COLUMNS)
+            # a delivery can arrive in several batches
+            if begun := [day for day, at in days.items() if stored.get(day) == at]:
+                rows = rows.union(self.store.read(before, "stops", begun).select(*RAW_STOP_COLUMNS))
+            self.store.write(after, "stops", rows, days)
+        return days
+
+    def _derive(self, changed: dict[dt.date, dt.datetime], before: State, after: State) -> None:
+        read, write = self.store.read, self.store.write
+        foreign = (clean.blanks_to_null(read(after, "stops", changed)).where("km is null")
+                   .select("service_date", "station").distinct())
+        write(after, "foreign", foreign, changed)
+        if self._foreign_stations(before) != self._foreign_stations(after):
+            at = after.days("stops")
+            changed = changed | {day: at[day].delivered_at for day in self.rules.foreign_rule_dates if day in at}
+        usable = clean.usable_stops(clean.numbered_stops(self._prepare(after, changed)))
+        legs = legs_ops.decompose_legs(usable, self.overrides, self.rules)
+        write(after, "legs", enrich.alias_stations(enrich.with_train_names(legs, self.rules), self.aliases), changed)
+        named = read(after, "legs", changed)
+        names = named.groupBy("service_date", "train_number", "train_name").agg(F.count("*").alias("n_legs"))
+        write(after, "name_counts", names, changed)
+        history = read(after, "name_counts").groupBy("train_number", "train_name").agg(F.sum("n_legs").alias("n_legs"))
+        write(after, "labels", enrich.labels_from_counts(history, self.rules), {None: None})
+        if "counts" in self.maintain:
+            days = changed | {day: None for day in self._reclassified(before, after)}
+            counts = delay_counts(enrich.attach_labels(read(after, "legs", days), read(after, "labels")))
+            write(after, "delay_counts", counts, days)
+        if "catalogues" in self.maintain:
+            write(after, "stations", named.select("service_date", "from_station", "to_station").distinct(), changed)
+            write(after, "catalogues", self._choice_lists(after), {None: None})
 
-    def _foreign_stations(self):
+    def _foreign_stations(self, state: State):
         """``(count, hash)`` of the set of stations without a distance on some stored day."""
-        if not (_exists(self.spark, self.paths.foreign) and _exists(self.spark, self.paths.manifest)):
-            return None
-        stations = _in_force(self.spark, self.paths, self.paths.foreign, FOREIGN_DDL).select("station").distinct()
+        stations = self.store.read(state, "foreign").select("station").distinct()
         return tuple(stations.agg(F.count("*"), F.sum(F.xxhash64("station").cast("decimal(38,0)"))).first())
 
-    def _store_foreign(self, days) -> None:
-        foreign = (clean.blanks_to_null(self.current().filter(F.col("service_date").isin(*[F.lit(d) for d in days])))
-                   .filter(F.col("km").isNull())
-                   .select("service_date", "delivered_at", "station").distinct())
-        write_by_day(foreign, self.paths.foreign)
-
-    def _rederive(self, days, version: int):
-        spark = self.spark
-        stored = self.current()
-        day_lits = [F.lit(d) for d in days]
-        todo = F.col("service_date").isin(*day_lits)
-        # The rule's station set is read back from the per-day table of all days.
-        stops = stored.filter(todo)
-        prepared = self._prepare(stops)
-        usable = clean.usable_stops(clean.numbered_stops(prepared))
-        legs = legs_ops.decompose_legs(usable, self.overrides, self.rules)
-        named = enrich.alias_stations(enrich.with_train_names(legs, self.rules), self.aliases)
-        delivered = F.broadcast(stops.select("service_date", "delivered_at").distinct())
-        named = named.join(delivered, "service_date")
-        write_by_day(named, self.paths.legs)
-        named = _in_force(spark, self.paths, self.paths.legs, LEGS_DDL).filter(todo)
-        counts = (named.groupBy("service_date", "delivered_at", "train_number", "train_name")
-                  .agg(F.count(F.lit(1)).alias("n_legs")))
-        write_by_day(counts, self.paths.name_counts)
-        all_counts = (_in_force(spark, self.paths, self.paths.name_counts, COUNTS_DDL)
-                      .groupBy("train_number", "train_name")
-                      .agg(F.sum("n_legs").alias("n_legs")))
-        write_version(enrich.labels_from_counts(all_counts, self.rules), self.paths.labels, version)
-        if "figures" in self.maintain:
-            figures = stats.wide_stats(legs_ops.arrivals(named), "cum_delay",
-                                       ["service_date", "delivered_at"], FIGURE_METRICS)
-            write_by_day(figures, self.paths.figures)
-        if "catalogues" in self.maintain:
-            pairs = named.select("service_date", "delivered_at", "from_station", "to_station").distinct()
-            write_by_day(pairs, self.paths.stations)
-            write_version(self._choice_lists(), self.paths.catalogues, version)
-
-    def _choice_lists(self) -> DataFrame:
-        trains = latest_version(self.spark, self.paths.labels)
-        pairs = _in_force(self.spark, self.paths, self.paths.stations, STATIONS_DDL)
+    def _reclassified(self, before: State, after: State) -> list[dt.date]:
+        """Days with trains whose class differs between two states."""
+        old = self.store.read(before, "labels").select("train_number", F.col("train_class").alias("old_class"))
+        new = self.store.read(after, "labels")
+        same = new["train_number"].eqNullSafe(old["train_number"])
+        moved = new.join(old, same).where(~F.col("train_class").eqNullSafe(F.col("old_class"))).select(new["train_number"])
+        names = self.store.read(after, "name_counts")
+        days = names.join(moved, names["train_number"].eqNullSafe(moved["train_number"]), "left_semi")
+        return [r["service_date"] for r in days.select("service_date").distinct().collect()]
+
+    def _choice_lists(self, state: State) -> DataFrame:
+        trains = self.store.read(state, "labels")
+        pairs = self.store.read(state, "stations")
         arriving = pairs.select(F.col("to_station").alias("name"))
         ranked = {"class": trains.filter(F.col("train_class").isNotNull()).select(F.col("train_class").alias("name")),
                   "arrival_station": arriving,
@@ -281,14 +180,12 @@ class DeliveryRefresher:
                 F.lit(catalogue), "name", F.lit(None).cast("int"), "hu_rank"))
         return lists
 
-    def _prepare(self, stops: DataFrame) -> DataFrame:
+    def _prepare(self, state: State, days) -> DataFrame:
         """Steps 1 to 5 of cleaning, with the foreign set taken from all stored days."""
-        s = clean.blanks_to_null(stops)
-        if self.rules.foreign_rule_dates and _exists(self.spark, self.paths.foreign):
-            foreign = (_in_force(self.spark, self.paths, self.paths.foreign, FOREIGN_DDL)
-                       .select("station").distinct())
-            on_rule_days = F.col("service_date").isin(
-                *[F.lit(d) for d in self.rules.foreign_rule_dates])
+        s = clean.blanks_to_null(self.store.read(state, "stops", days))
+        if rule_days := [F.lit(d) for d in self.rules.foreign_rule_dates if d in days]:
+            foreign = self.store.read(state, "foreign").select("station").distinct()
+            on_rule_days = F.col("service_date").isin(*rule_days)
             kept = s.filter(on_rule_days).join(foreign, "station", "left_anti")
             s = s.filter(~on_rule_days).unionByName(kept.select(*s.columns))
         s = clean.keep_measured_stops(s)
@@ -296,18 +193,29 @@ class DeliveryRefresher:
         return clean.mask_impossible_dwell(s, self.rules)
 
     # -- published views
+    def _published(self, name: str) -> DataFrame:
+        return self.store.read(self.store.state(), name)
+
+    def current(self) -> DataFrame:
+        """Stored stops of the deliveries in force."""
+        return self._published("stops")
+
     def legs(self) -> DataFrame:
         """The maintained leg table with labels and classes joined at read time."""
-        named = _in_force(self.spark, self.paths, self.paths.legs, LEGS_DDL).drop("delivered_at")
-        labels = latest_version(self.spark, self.paths.labels)
-        return enrich.attach_labels(named, labels)
+        state = self.store.state()
+        return enrich.attach_labels(self.store.read(state, "legs"), self.store.read(state, "labels"))
 
     def catalogues(self) -> DataFrame:
         """``(catalogue, name, train_number, hu_rank)`` of the maintained choice lists."""
-        return latest_version(self.spark, self.paths.catalogues)
+        return self._published("catalogues")
+
+    def history(self) -> History:
+        """Trends and statistics of all days, answered from the maintained delay counts."""
+        return History(self._published("delay_counts"))
 
     def figures(self) -> DataFrame:
-        return _in_force(self.spark, self.paths, self.paths.figures, FIGURES_DDL).drop("delivered_at")
+        """Daily punctuality figures."""
+        return self.history().report(["service_date"], FIGURE_METRICS)
 
     # -- the stream
     def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> None:
@@ -322,7 +230,7 @@ class DeliveryRefresher:
         stream = reader.parquet(source_dir)
         query = (stream.writeStream
                  .foreachBatch(self.apply)
-                 .option("checkpointLocation", self.paths.checkpoint)
+                 .option("checkpointLocation", f"{self.root}/_stream_checkpoint")
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()

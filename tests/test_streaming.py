@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from fixtures import RAW_DDL
 
 from railstats.plans.feed import BUILD_COLUMNS, Feed
 from railstats.plans.jobs import catalogues, daily_figures
 from railstats.sources.tables import RAW_STOP_COLUMNS, current_stops
 from railstats.streaming.refresh import DeliveryRefresher, stored_current_stops
+from railstats.streaming.store import DayStore
 
 D1, D2, RULE_DAY = dt.date(2025, 7, 5), dt.date(2025, 7, 6), dt.date(2025, 7, 7)
 
@@ -43,7 +45,7 @@ def test_refresh_equals_batch_rebuild(spark):
     overrides = spark.createDataFrame([], "service_date date, title string")
     aliases = spark.createDataFrame([], "bad_name string, good_name string")
     refresher = DeliveryRefresher(spark, os.path.join(root, "store"), overrides, aliases,
-                                  maintain=("figures", "catalogues"))
+                                  maintain=("counts", "catalogues"))
     for epoch, b in enumerate(batches):
         refresher.apply(b, epoch)
     refresher.apply(batches[-1], len(batches) - 1)  # a replayed batch changes nothing
@@ -93,3 +95,68 @@ def test_delivery_split_over_two_batches_keeps_both_parts(spark):
     assert stops(again) == stops(whole)
     assert sorted(again.legs().select(*BUILD_COLUMNS).collect()) == sorted(whole.legs().select(*BUILD_COLUMNS).collect())
     assert sorted(again.figures().collect()) == sorted(whole.figures().collect())
+
+
+def _refresher(spark, root):
+    overrides = spark.createDataFrame([], "service_date date, title string")
+    aliases = spark.createDataFrame([], "bad_name string, good_name string")
+    return DeliveryRefresher(spark, root, overrides, aliases, maintain=("counts", "catalogues"))
+
+
+def _views(refresher):
+    tables = (refresher.current(), refresher.legs(), refresher.figures(), refresher.catalogues(), refresher.history().counts)
+    return [sorted(map(str, t.select(*sorted(t.columns)).collect())) for t in tables]
+
+
+def test_readers_see_a_batch_whole_or_not_at_all(spark, monkeypatch):
+    """A batch stops before each of its writes; readers keep the old state, and a restart completes it."""
+    first, _, third = _batches(spark)
+    root = tempfile.mkdtemp(prefix="refresh-")
+    refresher = _refresher(spark, root)
+    refresher.apply(first, 0)
+    old = _views(refresher)
+    write = DayStore.write
+
+    for table in ("legs", "catalogues"):
+        def failing(self, state, name, *rest):
+            write(self, state, name, *rest)
+            if name == table:
+                raise RuntimeError("stopped")
+        monkeypatch.setattr(DayStore, "write", failing)
+        with pytest.raises(RuntimeError, match="stopped"):
+            _refresher(spark, root).apply(third, 1)
+        assert _views(_refresher(spark, root)) == old
+    monkeypatch.setattr(DayStore, "write", write)
+    _refresher(spark, root).apply(third, 1)
+    whole = _refresher(spark, tempfile.mkdtemp(prefix="refresh-"))
+    whole.apply(first.unionByName(third), 0)
+    assert _views(_refresher(spark, root)) == _views(whole) != old
+
+
+def test_the_store_keeps_two_versions_of_a_day(spark):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    refresher = _refresher(spark, root)
+    def folders():
+        return {os.path.relpath(d, root) for d, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files)}
+    for n in range(5):
+        refresher.apply(spark.createDataFrame(_delivery(D1, dt.datetime(2025, 7, 5, 20 + n // 4, n), n), RAW_DDL), n)
+        if n == 1:
+            twice = folders()
+    assert folders() == twice
+    assert {r["delay"] for r in refresher.history().counts.collect()} == {4}
+
+
+def test_a_train_that_changes_its_class_moves_on_all_days(spark):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    refresher = _refresher(spark, root)
+    def titled(day, name):
+        return [(*r[:2], f"{5000 + r[1]} {name}", *r[3:])
+                for r in _delivery(dt.date(2025, 7, day), dt.datetime(2025, 7, day, 23), 1)]
+    early = titled(5, "Gyorsvonat")
+    late = [row for day in (6, 8, 9) for row in titled(day, "Személyvonat")]
+    refresher.apply(spark.createDataFrame(early, RAW_DDL), 0)
+    before = {r["train_class"] for r in refresher.history().counts.collect()}
+    refresher.apply(spark.createDataFrame(late, RAW_DDL), 1)
+    counts = refresher.history().counts.collect()
+    assert len(before) == 1 and {r["train_class"] for r in counts}.isdisjoint(before)
+    assert len({r["service_date"] for r in counts}) == 4
