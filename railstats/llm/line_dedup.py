@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railstats.llm.arrow_text import list_column, mix, multipliers, steps, utf8, word_hashes
 from railstats.session import materialize
@@ -130,7 +131,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
-                          gram: int = 2, window: int = 2) -> DataFrame:
+                          gram: int = 2, window: int = 2, carry: str | None = None) -> DataFrame:
     """``(id, text, n_lines_removed)`` of each document, without runs that occur earlier.
 
     Blank lines do not count and always stay.  A run goes when ``gram`` or more
@@ -138,12 +139,14 @@ def remove_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str =
     further up in the same one; a line of ``LONG_LINE`` bytes or more also goes alone.  Of each run of ``gram + window - 1`` lines with
     an earlier occurrence, a fingerprint is sure to be found.  The match is with
     the first occurrence of that fingerprint, so the first copy of everything
-    stays in the corpus.  Rows with a null text keep it.  Ids must be distinct;
-    rows with a null id are left as they are.
+    stays in the corpus.  Rows with a null text keep it.  Rows with a null id are left
+    as they are.  A repeated row stays, cleaned like the first; other rows must differ in
+    their ids.  ``carry`` names a further column, such as a struct, to return with each row.
     """
     kind = documents.schema[id].dataType.simpleString()
-    rows = documents.select(documents[id].alias("id"), documents[text].alias("text"))
-    lines = materialize(rows.where("id is not null").mapInArrow(_line_hashes, f"id {kind}, lines array<long>, long array<long>"))
+    carried = F.lit(None) if carry is None else documents[carry]
+    rows = documents.select(documents[id].alias("id"), documents[text].alias("text"), carried.alias("carried"))
+    lines = materialize(rows.where("id is not null").select("id", "text").mapInArrow(_line_hashes, f"id {kind}, lines array<long>, long array<long>"))
     marks = materialize(lines.mapInArrow(_marks(gram, window), f"id {kind}, mark long, at long"))
     sources = marks.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("source"), F.count("*").alias("n")).where("n > 1")
     matches = marks.join(sources, "mark").where(F.struct("id", "at") > F.col("source")).groupBy(
@@ -154,5 +157,8 @@ def remove_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str =
     runs = matched.select("id", "lines", "source", "matches").mapInArrow(
         _extended, f"id {kind}, runs array<struct<first:long,last:long>>")
     runs = runs.groupBy("id").agg(F.flatten(F.collect_set("runs")).alias("runs"))
-    cleaned = rows.join(runs, "id", "left").select("id", "text", "runs").mapInArrow(_without, f"id {kind}, text string, removed long")
-    return cleaned.select(F.col("id").alias(id), F.col("text").alias(text), F.col("removed").alias("n_lines_removed"))
+    columns = T.StructType([rows.schema["id"], rows.schema["carried"], T.StructField("text", T.StringType()),
+                            T.StructField("removed", T.LongType())])
+    cleaned = rows.join(runs, "id", "left").select("id", "carried", "text", "runs").mapInArrow(_without, columns)
+    more = [] if carry is None else [F.col("carried").alias(carry)]
+    return cleaned.select(F.col("id").alias(id), F.col("text").alias(text), F.col("removed").alias("n_lines_removed"), *more)
