@@ -16,40 +16,55 @@ from railstats.llm.ngram_join import similar_documents
 from railstats.llm.packing import pack
 from railstats.llm.quality_rules import judge
 from railstats.llm.queries import tokenizer_file
-from railstats.session import new_run_dir
+from railstats.session import materialize, new_run_dir, row_count_at_most
 from railstats.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that pass every quality rule."""
+    """Keep the documents that pass every quality rule.
+
+    Null and empty texts have no words and go.  Repeated rows and null ids are judged like any row.
+    """
     judged = judge(docs, result="_quality")
     return judged.where("_quality.kept").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop runs of lines that occur earlier, and documents of which nothing else is left."""
-    cleaned = remove_repeated_lines(docs).select(
-        F.col("doc_id").alias("_id"), F.col("text").alias("_text"), "n_lines_removed")
-    kept = cleaned.where("n_lines_removed = 0 or _text rlike '[^\\\\s]'")
-    rest = docs.drop("text", "n_chars").join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rest.withColumn("text", F.col("_text")).withColumn(
-        "n_chars", F.length("_text").cast("long")).select(*docs.columns)
+    """Drop runs of lines that occur earlier, and documents of which nothing else is left.
+
+    Null and empty texts, rows with a null id and repeated rows stay.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    cleaned = remove_repeated_lines(rows, carry="row").where("n_lines_removed = 0 or text rlike '[^\\\\s]'")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the least id, of each group of near-duplicates."""
+    """Keep one document, that of the least id, of each group of near-duplicates.
+
+    Of repeated rows one stays.  Null and empty texts resemble nothing and stay, and so do rows with a null id.
+    """
     copies = similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if row_count_at_most(repeated, 0):
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).distinct())
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that repeat passages of the benchmark."""
+    """Drop the documents that repeat passages of the benchmark.
+
+    Null and empty texts have no passages and stay, and so do rows with a null id.
+    """
     found = contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the remaining documents into training sequences of 2048 tokens."""
+    """Cut the remaining documents into training sequences of 2048 tokens; a null or empty text is one end token."""
     return pack(docs, tokenizer_file())
 
 
