@@ -1,15 +1,17 @@
 """Reading and writing web archives as a Spark data source named ``warc``.
 
-A folder of ``.warc.gz`` files is read one file to a task.  Each record is a
-compressed member of its own, whose header also tells its length.  The headers
-of a record are decompressed first, and when its type or another header is not
-asked for, or no payload is, the reader goes straight on to the next record.
+A folder of ``.warc`` and ``.warc.gz`` files is read one file to a task.  In archives
+written here, each record is a compressed member of its own, whose header also tells its
+length.  The headers of a record are decompressed first, and when its type or another
+header is not asked for, or no payload is, the reader goes straight on to the next record.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import struct
 import uuid
 import zlib
@@ -74,18 +76,36 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def records(file, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple]:
-    """Rows of ``SCHEMA`` from an open archive whose headers have the ``wanted`` values."""
+    """Rows of ``SCHEMA`` from an open archive whose headers have the ``wanted`` values.
+
+    Archives of this module state the length of each member, so unwanted ones are skipped
+    without decompressing them.  Others, plain or compressed, are read as one stream.
+    """
+    file = io.BufferedReader(file, 1 << 20)
+    start = file.peek(14)[:14]
+    if start[:4] == b"\x1f\x8b\x08\x04" and start[12:] == b"SL":
+        yield from _members(file, wanted, with_payload)
+    else:
+        plain = io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 20) if start[:2] == b"\x1f\x8b" else file
+        yield from _streamed(plain, wanted, with_payload)
+
+
+def _row(found: dict[str, str], wanted: dict[str, set[str]]) -> dict | None:
+    """The header columns of a record, or None if it is not wanted."""
+    row = {column: found.get(name.lower()) for column, name in HEADERS.items()}
+    return None if any(row[column] not in values for column, values in wanted.items()) else row
+
+
+def _members(file, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple]:
     while len(start := file.read(12)) == 12:
         extra = file.read(struct.unpack("<H", start[10:])[0])
         if start[:4] != b"\x1f\x8b\x08\x04" or extra[:2] != b"SL":
-            raise ValueError("this archive has members without a length")
+            raise ValueError("only some members of this archive have a length")
         compressed = file.read(struct.unpack("<I", extra[4:8])[0])
         file.read(8)
         unpack = zlib.decompressobj(-15)
         head, rest, compressed = _until_blank(unpack, compressed, b"")
-        found = _fields(head)
-        row = {column: found.get(name.lower()) for column, name in HEADERS.items()}
-        if any(row[column] not in values for column, values in wanted.items()):
+        if (row := _row(_fields(head), wanted)) is None:
             continue
         http, rest, compressed = _until_blank(unpack, compressed, rest)
         size = int(_fields(http).get("content-length", 0))
@@ -95,6 +115,43 @@ def records(file, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[t
         yield (*row.values(), size, payload)
 
 
+def _head(file, most: int | None = None) -> tuple[bytes, int]:
+    """(lines up to a blank one, bytes read), reading no more than ``most`` bytes."""
+    lines, size = [], 0
+    while most is None or size < most:
+        line = file.readline(-1 if most is None else most - size)
+        size += len(line)
+        if not line.strip():
+            break
+        lines.append(line.rstrip(b"\r\n"))
+    return b"\r\n".join(lines), size
+
+
+def _streamed(file, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple]:
+    """Records one after the other; the payloads of unwanted ones pass in small pieces."""
+    while file.peek(1):
+        head, _ = _head(file)
+        if not head:  # the blank lines after a record
+            continue
+        if not head.startswith(b"WARC/"):
+            raise ValueError("this file is no web archive")
+        found = _fields(head)
+        left, http, payload = int(found.get("content-length", 0)), b"", None
+        row = _row(found, wanted)
+        if row and row["record_type"] in ("response", "revisit") and not (row["target_uri"] or "").startswith("dns:"):
+            http, size = _head(file, left)
+            left -= size
+        size = left
+        if row and row["record_type"] == "revisit":
+            size = int(_fields(http).get("content-length", left))
+        if row and with_payload and row["record_type"] == "response":
+            payload, left = file.read(left), 0
+        while left > 0 and (piece := file.read(min(left, 1 << 20))):
+            left -= len(piece)
+        if row:
+            yield (*row.values(), size, payload)
+
+
 @dataclass
 class ArchiveFile(InputPartition):
     path: str
@@ -118,7 +175,7 @@ class WarcReader(DataSourceReader):
     def partitions(self):
         system, path = fs.FileSystem.from_uri(self.path)
         found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith(".warc.gz")]
+        return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition):
         if partition is None:  # a folder without archives
