@@ -22,10 +22,13 @@ from railstats.operators import quality, stats
 from railstats.operators.ordering import locale_rank
 from railstats.operators.selection import latest_date, latest_period
 from railstats.plans import analyses as an
+from railstats.plans import incidents, timetables
 from railstats.plans.feed import Feed, page_feed
+from railstats.plans.history import delay_counts
 from railstats.plans.places import complete_delay_map
 from railstats.plans.places import delay_sources as rank_delay_sources
 from railstats.plans.published import Published, dashboard
+from railstats.plans.record_pages import RecordPages
 from railstats.rules import BAND_COLUMNS, BAND_NAMES
 from railstats.session import materialize, new_run_dir
 from railstats.sources import pages as pages_src
@@ -150,13 +153,14 @@ def run_build(feed: Feed, out_dir: str) -> DataFrame:
     """The preprocessing job: checks, legs, catalogues, stations and weather.
 
     Writes, below ``out_dir``: ``quality`` (violations per check and day; the
-    job reports them and goes on), ``legs`` partitioned by day, the four
+    job reports them and goes on), ``legs`` and ``delay_counts`` partitioned by day, the four
     catalogues, ``stations`` and ``weather``.  Returns the written legs.
     """
     write_table(quality.quality_summary(feed.checks()), f"{out_dir}/quality")
     legs = feed.legs
     write_by_day(legs, f"{out_dir}/legs")
     published = Published(feed.spark, out_dir).legs
+    write_by_day(delay_counts(published), f"{out_dir}/delay_counts")
     for name, table in catalogues(published).items():
         write_table(table, f"{out_dir}/{name}")
     write_table(feed.stations, f"{out_dir}/stations")
@@ -324,6 +328,25 @@ def delay_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.select("kind", "from_station", "to_station", "n", "lost_minutes", "share", "rank")
 
 
+def disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where trains lost time one after another on the same section."""
+    f = Feed(spark, data_dir)
+    found = incidents.disruptions(incidents.timed_legs(f.named_legs, f.clean_stops))
+    return found.select("service_date", "station_a", "station_b", "first_min", "last_min", "trains", "lost_minutes")
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many planned transfers broke at each station and day because the arriving train was late."""
+    f = Feed(spark, data_dir)
+    return incidents.missed_connections(incidents.timed_legs(f.named_legs, f.clean_stops))
+
+
+def timetable_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each train has had which timetable."""
+    f = Feed(spark, data_dir)
+    return timetables.timetable_versions(f.current, f.aliases)
+
+
 def unlocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feed(spark, data_dir)
     return an.unlocated_stations(f.named_legs, f.stations)
@@ -377,6 +400,13 @@ def delay_records_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.records_page(records, RECORD_SEARCH, REPORT_PAGE_SIZE, 2)
 
 
+def record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delay records, published as sorted pages and read back."""
+    pages = RecordPages(spark, new_run_dir(spark, "record-pages"))
+    pages.publish(Feed(spark, data_dir).legs)
+    return pages.all
+
+
 def export_records_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of arrival records, which are also written as CSV with a header."""
     records = materialize(delay_records_total(spark, data_dir))

@@ -27,32 +27,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from railstats.operators import clean, enrich, legs as legs_ops
 from railstats.operators.ordering import locale_rank
 from railstats.plans.history import History, delay_counts
 from railstats.rules import DEFAULT_RULES, FeedRules
-from railstats.sources.tables import RAW_STOP_COLUMNS, current_stops
+from railstats.sources.tables import RAW_STOP_COLUMNS, RAW_STOPS_SCHEMA, current_stops
 from railstats.streaming.store import DayStore, State
 
-RAW_STREAM_SCHEMA = T.StructType([
-    T.StructField("service_date", T.DateType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("source_pos", T.LongType()),
-    T.StructField("stop_seq", T.IntegerType()),
-    T.StructField("km", T.StringType()),
-    T.StructField("station", T.StringType()),
-    T.StructField("sched_arr", T.StringType()),
-    T.StructField("sched_dep", T.StringType()),
-    T.StructField("act_arr", T.StringType()),
-    T.StructField("act_dep", T.StringType()),
-    T.StructField("exp_arr", T.StringType()),
-    T.StructField("exp_dep", T.StringType()),
-    T.StructField("delivered_at", T.TimestampNTZType()),
-])
-
 FIGURE_METRICS = ("n", "gt5", "gt20", "mean")
 
 # Columns of the maintained tables besides the day.
@@ -224,7 +206,7 @@ class DeliveryRefresher:
         Uses ``trigger(availableNow=True)`` with a checkpoint under the store, so
         calling it again later picks up only files added since.
         """
-        reader = self.spark.readStream.schema(RAW_STREAM_SCHEMA)
+        reader = self.spark.readStream.schema(RAW_STOPS_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(source_dir)
