@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from railstats.llm import prefix_trie
-from railstats.llm.prefix_trie import conversation_trie, ends_digest, node_slots, subtree_sums
+from railstats.llm.prefix_trie import conversation_trie, ends_digest, node_slots
 
 TURNS = "conv_id long, turn long, role string, text string, node string, depth string"
 
