@@ -147,6 +147,11 @@ class Feed:
             "station_once_per_run": quality.check_station_once_per_run(self.numbered),
         }
 
+    @property
+    def quality(self) -> DataFrame:
+        """Violations per check and day."""
+        return quality.quality_summary(self.domestic, self.numbered)
+
 
 def page_feed(spark: SparkSession, data_dir: str, rules: FeedRules = DEFAULT_RULES):
     """A ``Feed`` whose stop history also holds the stops of the stored pages.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railstats.operators import clean, distributions as dist, enrich, legs as legs_ops
-from railstats.operators import quality, stats
+from railstats.operators import stats
 from railstats.operators.ordering import locale_rank
 from railstats.operators.selection import latest_date, latest_period
 from railstats.plans import analyses as an
@@ -101,7 +101,7 @@ def check_station_once_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_summary(Feed(spark, data_dir).checks())
+    return Feed(spark, data_dir).quality
 
 
 # ---------------------------------------------------------------- cleaning
@@ -127,7 +127,7 @@ def dropped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable stops; violations of the four checks are stored beside the run, which goes on."""
     feed = Feed(spark, data_dir)
-    write_table(quality.quality_summary(feed.checks()), f"{new_run_dir(spark, 'clean')}/quality")
+    write_table(feed.quality, f"{new_run_dir(spark, 'clean')}/quality")
     return feed.clean_stops
 
 
@@ -156,9 +156,9 @@ def run_build(feed: Feed, out_dir: str) -> DataFrame:
     job reports them and goes on), ``legs`` and ``delay_counts`` partitioned by day, the four
     catalogues, ``stations`` and ``weather``.  Returns the written legs.
     """
-    write_table(quality.quality_summary(feed.checks()), f"{out_dir}/quality")
+    write_table(feed.quality, f"{out_dir}/quality")
     legs = feed.legs
-    write_by_day(legs, f"{out_dir}/legs")
+    write_by_day(legs, f"{out_dir}/legs", "to_station")
     published = Published(feed.spark, out_dir).legs
     write_by_day(delay_counts(published), f"{out_dir}/delay_counts")
     for name, table in catalogues(published).items():

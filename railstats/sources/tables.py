@@ -34,6 +34,9 @@ RAW_STOPS_SCHEMA = T.StructType([
     T.StructField("delivered_at", T.TimestampNTZType()),
 ])
 
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -59,12 +62,16 @@ def current_stops(raw: DataFrame) -> DataFrame:
     return raw.join(latest, ["service_date", "delivered_at"], "left_semi").select(*raw.columns)
 
 
-def write_by_day(df: DataFrame, path: str) -> None:
+def write_by_day(df: DataFrame, path: str, *order: str) -> None:
     """Write rows partitioned by ``service_date``, replacing only the days present.
 
     With dynamic partition overwrite a rerun or a later delivery replaces the
-    whole folder of its day and leaves every other day untouched.
+    whole folder of its day and leaves every other day untouched.  Files are
+    sorted by the columns of ``order``, so a filter on the first of them skips
+    the row groups and pages that lack its value.
     """
+    if order:
+        df = df.sortWithinPartitions("service_date", *order)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("service_date")
@@ -81,32 +88,20 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row; nulls as empty fields, quotes doubled inside quotes.
+    """CSV with a header row; quotes are doubled inside quotes.
 
-    The output is a folder of part files written in parallel, one per task.
+    Nulls are empty fields and empty texts are ``""``.  The output is a folder of
+    part files written in parallel, one per task.
     """
     (df.write.mode("overwrite")
-       .option("header", True)
-       .option("quote", '"')
-       .option("escape", '"')
-       .option("nullValue", "")
-       .option("dateFormat", "yyyy-MM-dd")
-       .option("encoding", "UTF-8")
+       .options(**CSV_FORMAT, nullValue="", emptyValue='""')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a folder written by ``export_csv`` with the given schema.
-
-    Empty fields read as null, so an empty text comes back as null.
-    """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", "")
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("encoding", "UTF-8")
-            .csv(path))
+    """The rows of a folder that ``export_csv`` wrote, with the given schema."""
+    # a null marker that no field holds keeps empty texts apart from empty fields
+    return spark.read.schema(schema).options(
+        **CSV_FORMAT, nullValue="\0null\0", emptyValue="", multiLine=True).csv(path)
