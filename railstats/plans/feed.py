@@ -13,6 +13,7 @@ but for the labels and, on a rule day, the foreign stations.
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
 from dataclasses import replace
 from functools import cached_property
 
@@ -24,7 +25,7 @@ from railstats.operators.selection import in_period
 from railstats.rules import DEFAULT_RULES, FeedRules
 from railstats.session import broadcast_if_small, materialize
 from railstats.sources import dimensions, pages as pages_src
-from railstats.sources.tables import current_stops, read_table
+from railstats.sources.tables import current_stops, read_table, write_table
 
 BUILD_COLUMNS = (*legs_ops.LEG_COLUMNS, "train_number", "train_name", "train_label",
                  "train_class")
@@ -53,6 +54,16 @@ class Feed:
         part._history = self._history or self
         return part
 
+    def stored(self, path: str) -> Feed:
+        """The same feed with its numbered stops computed once and kept at ``path``.
+
+        For jobs that need them several times, as for checks, labels and legs.
+        """
+        write_table(self.numbered, path)
+        kept = copy(self)
+        kept.numbered = self.spark.read.parquet(path)
+        return kept
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

@@ -156,6 +156,7 @@ def run_build(feed: Feed, out_dir: str) -> DataFrame:
     job reports them and goes on), ``legs`` and ``delay_counts`` partitioned by day, the four
     catalogues, ``stations`` and ``weather``.  Returns the written legs.
     """
+    feed = feed.stored(f"{new_run_dir(feed.spark, 'numbered')}/stops")
     write_table(feed.quality, f"{out_dir}/quality")
     legs = feed.legs
     write_by_day(legs, f"{out_dir}/legs", "to_station")

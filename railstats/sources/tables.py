@@ -66,10 +66,12 @@ def write_by_day(df: DataFrame, path: str, *order: str) -> None:
     """Write rows partitioned by ``service_date``, replacing only the days present.
 
     With dynamic partition overwrite a rerun or a later delivery replaces the
-    whole folder of its day and leaves every other day untouched.  Files are
-    sorted by the columns of ``order``, so a filter on the first of them skips
-    the row groups and pages that lack its value.
+    whole folder of its day and leaves every other day untouched.  Rows of a day
+    are gathered first, so a day gets few files; adaptive execution splits large
+    days.  Files are sorted by the columns of ``order``, so a filter on the first
+    of them skips the row groups and pages that lack its value.
     """
+    df = df.hint("rebalance", "service_date")
     if order:
         df = df.sortWithinPartitions("service_date", *order)
     (df.write.mode("overwrite")
