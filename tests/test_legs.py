@@ -1,6 +1,7 @@
 """Decomposition of runs into legs, with the midnight repairs."""
 
 import datetime as dt
+import re
 
 from fixtures import AT, DAY, empty_rules, legs_by_run, stops
 
@@ -109,3 +110,16 @@ def test_exact_repeats_count_once(spark):
     got = legs_by_run(legs.decompose_legs(
         clean.usable_stops(clean.numbered_stops(clean.prepared_stops(doubled))), None))
     assert got[1] == EXPECTED[1]
+
+
+def _numbered(spark):
+    return clean.numbered_stops(clean.prepared_stops(stops(spark, RUNS)))
+
+
+def test_legs_of_gathered_runs_are_not_moved_again(spark):
+    overrides, _ = empty_rules(spark)
+    gathered = legs.decompose_legs(clean.usable_stops(clean.gather_runs(_numbered(spark))), overrides)
+    assert legs_by_run(gathered) == EXPECTED
+    plan = re.sub(r"#\d+L?", "", gathered._jdf.queryExecution().executedPlan().toString())
+    assert plan.count("Exchange rangepartitioning(service_date") == 1
+    assert "Exchange hashpartitioning(service_date, run_id" not in plan
