@@ -116,6 +116,14 @@ def _numbered(spark):
     return clean.numbered_stops(clean.prepared_stops(stops(spark, RUNS)))
 
 
+def test_arrivals_alone_equal_those_among_all_legs(spark):
+    usable, (overrides, _) = clean.usable_stops(_numbered(spark)), empty_rules(spark)
+    alone = legs.decompose_legs(usable, overrides, only_arrivals=True)
+    among = legs.arrivals(legs.decompose_legs(usable, overrides))
+    assert alone.dtypes == among.dtypes
+    assert sorted(alone.collect(), key=str) == sorted(among.collect(), key=str)
+
+
 def test_legs_of_gathered_runs_are_not_moved_again(spark):
     overrides, _ = empty_rules(spark)
     gathered = legs.decompose_legs(clean.usable_stops(clean.gather_runs(_numbered(spark))), overrides)
