@@ -106,7 +106,7 @@ class DeliveryRefresher:
             # a delivery can arrive in several batches
             if begun := [day for day, at in days.items() if stored.get(day) == at]:
                 rows = rows.union(self.store.read(before, "stops", begun).select(*RAW_STOP_COLUMNS))
-            self.store.write(after, "stops", rows, days)
+            self.store.write(after, "stops", rows, days, gather=False)
         return days
 
     def _derive(self, changed: dict[dt.date, dt.datetime], before: State, after: State) -> None:
@@ -117,9 +117,10 @@ class DeliveryRefresher:
         if self._foreign_stations(before) != self._foreign_stations(after):
             at = after.days("stops")
             changed = changed | {day: at[day].delivered_at for day in self.rules.foreign_rule_dates if day in at}
-        usable = clean.usable_stops(clean.numbered_stops(self._prepare(after, changed)))
+        usable = clean.usable_stops(clean.gather_runs(clean.numbered_stops(self._prepare(after, changed))))
         legs = legs_ops.decompose_legs(usable, self.overrides, self.rules)
-        write(after, "legs", enrich.alias_stations(enrich.with_train_names(legs, self.rules), self.aliases), changed)
+        write(after, "legs", enrich.alias_stations(enrich.with_train_names(legs, self.rules), self.aliases), changed,
+              gather=False)
         named = read(after, "legs", changed)
         names = named.groupBy("service_date", "train_number", "train_name").agg(F.count("*").alias("n_legs"))
         write(after, "name_counts", names, changed)

@@ -71,10 +71,12 @@ class DayStore:
         """A state to be written next; it starts as the published one."""
         return State(state.version + 1, batch, dict(state.places))
 
-    def write(self, state: State, name: str, rows: DataFrame, delivered: dict[dt.date | None, dt.datetime | None]) -> None:
+    def write(self, state: State, name: str, rows: DataFrame, delivered: dict[dt.date | None, dt.datetime | None],
+              gather: bool = True) -> None:
         """Replace the days of ``delivered`` in one table; a day without rows becomes empty.
 
         The table's rows have ``service_date``, or the only key of ``delivered`` is None and the table has no days.
+        ``gather=False`` is for rows that already lie together by day, which need not be moved.
         """
         slots = {}
         for day, at in delivered.items():
@@ -87,9 +89,10 @@ class DayStore:
             rows.write.mode("overwrite").parquet(f"{self.root}/{name}/slot={slots[None]}")
             return
         second = [F.lit(day) for day, slot in slots.items() if slot]
+        if gather:
+            rows = rows.hint("rebalance", "service_date")
         (rows.withColumn("slot", F.col("service_date").isin(*second).cast("int") if second else F.lit(0))
-         .hint("rebalance", "service_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .write.option("compression", "zstd").mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slot", "service_date").parquet(f"{self.root}/{name}"))
 
     def read(self, state: State, name: str, days=None) -> DataFrame:
