@@ -32,6 +32,7 @@ from railstats.operators import clean, enrich, legs as legs_ops
 from railstats.operators.ordering import locale_rank
 from railstats.plans.history import History, delay_counts
 from railstats.rules import DEFAULT_RULES, FeedRules
+from railstats.session import small_tasks
 from railstats.sources.tables import RAW_STOP_COLUMNS, RAW_STOPS_SCHEMA, current_stops
 from railstats.streaming.store import DayStore, State
 
@@ -211,12 +212,13 @@ class DeliveryRefresher:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(source_dir)
-        query = (stream.writeStream
-                 .foreachBatch(self.apply)
-                 .option("checkpointLocation", f"{self.root}/_stream_checkpoint")
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
+        with small_tasks(self.spark):
+            query = (stream.writeStream
+                     .foreachBatch(self.apply)
+                     .option("checkpointLocation", f"{self.root}/_stream_checkpoint")
+                     .trigger(availableNow=True)
+                     .start())
+            query.awaitTermination()
 
 
 def stored_current_stops(refresher: DeliveryRefresher) -> DataFrame:
