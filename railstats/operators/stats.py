@@ -72,10 +72,17 @@ def metric_aggregates(value: str, metrics=METRICS, weight: str | None = None) ->
 
 
 def grouped_metrics(df: DataFrame, value: str, by, metrics=METRICS, weight: str | None = None) -> DataFrame:
-    """One row per group with the raw aggregate columns of ``metric_aggregates``."""
+    """One row per group with the raw aggregate columns of ``metric_aggregates``.
+
+    For percentiles, equal values of a group are counted first.  Delays are whole minutes, so
+    there are few of them, and no task sorts its rows by group.
+    """
     by = list(by)
-    aggs = metric_aggregates(value, metrics, weight)
     observed = df.filter(F.col(value).isNotNull())
+    if weight is None and {"median", *PERCENTILES} & set(metrics):
+        weight = "_times"
+        observed = observed.groupBy(*by, value).agg(F.count(F.lit(1)).alias(weight))
+    aggs = metric_aggregates(value, metrics, weight)
     grouped = observed.groupBy(*by) if by else observed
     out = grouped.agg(*[e.alias(k) for k, e in aggs.items()]).filter(F.col("n") > 0)
     wanted = [p for p in PERCENTILES if p in metrics]

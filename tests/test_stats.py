@@ -100,3 +100,11 @@ def test_report_order(spark):
                                  "service_date date, leg_type string, cum_delay int")
     out = punctuality_report(legs, days[0], days[-1], order_by=[F.col("service_date").desc()])
     assert [r["service_date"] for r in out.collect()] == days[::-1]
+
+
+def test_equal_delays_are_counted_before_percentiles(spark):
+    found = stats.delay_stats(_df(spark, VALUES * 3), "x", ["g"])
+    # the percentiles take one row for each delay
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+    once = {r["stat"]: r["value"] for r in stats.delay_stats(_df(spark, VALUES), "x", ["g"], ("median", "mean", "max")).collect()}
+    assert {r["stat"]: r["value"] for r in found.collect() if r["stat"] in once and r["stat"] != "n"} == {k: v for k, v in once.items() if k != "n"}
