@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from fixtures import AT, DAY, empty_rules, legs_by_run, stops
+from pyspark.sql import functions as F
 
 from railstats.operators import clean, legs
 from railstats.rules import FeedRules
@@ -104,6 +105,16 @@ def test_runs_are_numbered_by_first_appearance(spark):
     assert ids == {"Y": 1, "X": 2}
 
 
+def test_stored_stops_of_days_with_run_ids_are_not_numbered(spark, tmp_path):
+    raw = stops(spark, {1: RUNS[1]})
+    without = raw.withColumns({"run_id": F.lit(None).cast("bigint"), "service_date": F.date_add("service_date", 1)})
+    raw.unionByName(without).write.partitionBy("service_date").parquet(str(tmp_path / "stops"))
+    numbered = clean.number_runs(spark.read.parquet(str(tmp_path / "stops")))
+    # the filter picks the folders of the one day
+    assert "Join" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["run_id"] for r in numbered.collect()] == [1]
+
+
 def test_exact_repeats_count_once(spark):
     raw = stops(spark, {1: RUNS[1]})
     doubled = raw.unionByName(raw.filter("stop_seq = 2"))
