@@ -4,9 +4,11 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import frame, rows, sentence
 
+from railstats.llm import suffix_dedup
 from railstats.llm.components import connected_components
 from railstats.llm.line_dedup import remove_repeated_lines
 from railstats.llm.ngram_join import similar_documents
@@ -102,6 +104,13 @@ def test_many_surroundings_of_one_passage_keep_their_own_names():
     assert len(seen) > texts and len(names) == len(seen)
 
 
+def test_short_texts_are_hashed_together(monkeypatch):
+    calls = []
+    monkeypatch.setattr(suffix_dedup, "anchors", lambda *args: calls.append(args) or anchors(*args))
+    batch = pa.RecordBatch.from_arrays([pa.array([sentence(n, 20) for n in range(50)]), pa.array([[2]] * 50)], ["text", "shared"])
+    assert [row for row, *_ in suffix_dedup._chosen(batch, 50)] == list(range(50)) and len(calls) == 1
+
+
 def test_loser_tree_merges_front_coded_runs_in_order():
     pick = np.random.default_rng(1)
     runs = []
