@@ -7,7 +7,7 @@ from corpus import frame, rows, sentence
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from railstats.llm.token_alignment import align, align_tokens
+from railstats.llm.token_alignment import Aligner, align, align_tokens
 
 
 def plain(texts, byte_file, piece_file):
@@ -57,3 +57,10 @@ def test_alignment_equals_plain_python(spark):
 def test_shared_ends():
     assert align([2, 1, 3], [3, 1, 2]) == [(2, 1), (3, 3)]
     assert align([4], [1, 3]) == [(1, 2)] and align([1, 1], [2]) == [(2, 1)] and align([2], [1]) == []
+
+
+def test_a_text_is_aligned_as_a_whole():
+    aligner = Aligner([b" a", b"b", b" c"], [b" ", b"ab", b" c"])
+    links, groups = aligner(b" ab c c", [0, 1, 2, 2], [0, 1, 2, 2])
+    assert groups == "0,1|0,1;2|2;2|2" and links.tolist() == [1 << 32 | 1, 2 << 32 | 2, 2 << 32 | 2]
+    assert aligner(b" ab", [0, 1], [2]) is None and aligner(b" ab", [], []) is None
